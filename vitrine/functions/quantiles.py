@@ -41,11 +41,14 @@ def exact_quantiles(
         F.percentile_approx("_x", lo_levels + hi_levels, accuracy).alias("_br"),
     )
     k = len(probs)
+    # Small groups (margin under two ranks) take every value as a candidate.
+    small = F.col("n") * F.lit(margin) < F.lit(2.0)
+    inf = F.lit(float("inf"))
     stats = stats.select(
         *by,
         "n",
-        *[F.col("_br")[i].alias(f"_lo{i}") for i in range(k)],
-        *[F.col("_br")[k + i].alias(f"_hi{i}") for i in range(k)],
+        *[F.when(small, -inf).otherwise(F.col("_br")[i]).alias(f"_lo{i}") for i in range(k)],
+        *[F.when(small, inf).otherwise(F.col("_br")[k + i]).alias(f"_hi{i}") for i in range(k)],
     )
     joined = x.join(stats, by, "inner") if by else x.crossJoin(stats)
     # Values below each bracket are only counted.
