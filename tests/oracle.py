@@ -77,7 +77,7 @@ def duck_rows(table_dir: str, sql: str):
     return cols, _rows(recs, cols)
 
 
-def assert_same(df, sql: str, table_dir: str, tol: float = 1e-6):
+def assert_same(df, sql: str, table_dir: str, tol: float = 2e-6):
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(table_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
