@@ -55,7 +55,7 @@ ONE_HOT_CUSTOMER_FEATURES_SQL = with_ctes(
 )
 
 # Step rows with the seven features (zeros without a live profile) and node indicators.
-STEP_FEATURES_SQL = with_ctes(
+STEP_FEATURE_ROWS_SQL = with_ctes(
     "SELECT s.customer_id, s.step, s.action, "
     + ", ".join(f"coalesce(CAST(fe.{c} AS DOUBLE), 0.0) AS {c}" for c in feat.CUSTOMER_FEATURES)
     + ", "
@@ -90,7 +90,7 @@ INTERACTION_FEATURES_SQL = with_ctes(
         for n in NODE_COLUMNS
         for f in feat.CUSTOMER_FEATURES
     ),
-    sf=STEP_FEATURES_SQL,
+    sf=STEP_FEATURE_ROWS_SQL,
 )
 
 
@@ -125,7 +125,7 @@ SELECT customer_id, step, target, logit, 1.0 / (1.0 + exp(-logit)) AS probabilit
   FROM (SELECT DISTINCT sf.customer_id, sf.step, w.target FROM sf CROSS JOIN scorecard_weights w) k
   LEFT JOIN terms t USING (customer_id, step, target)
   GROUP BY k.customer_id, k.step, k.target)""",
-    sf=STEP_FEATURES_SQL,
+    sf=STEP_FEATURE_ROWS_SQL,
     fl=_FL,
     il=_IL,
     terms="""

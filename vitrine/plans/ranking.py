@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.rand import uniform_sql
 from vitrine.operators import embed, rank
 from vitrine.plans.base import SCORED_VERSION, SEED, firsts, live_profiles, table
-from vitrine.plans.embeddings import PARAMS_SQL, params
+from vitrine.plans.embeddings import PARAMETER_ROWS_SQL, params
 from vitrine.session import run_dir
 from vitrine.sources import inputs
 from vitrine.sources.inputs import CURRENT_PROFILES_SQL, FIRST_DELIVERIES_SQL, with_ctes
@@ -249,7 +249,7 @@ RANKED_RECOMMENDATIONS_SQL = with_ctes(
     + ")",
     cur=CURRENT_PROFILES_SQL,
     pairs=PAIRS_SQL,
-    p=PARAMS_SQL,
+    p=PARAMETER_ROWS_SQL,
     cand=f"""
 SELECT c.customer_id, c.banner_id, c.banner_group, o.banner_size,
   1.0 / (1.0 + exp(-({_rec_logit_sql()}))) AS score

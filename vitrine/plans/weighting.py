@@ -42,7 +42,7 @@ _TYPE_SQL = (
     + " END, 'Other/Unknown')"
 )
 
-STRATIFIED_STEPS_SQL = with_ctes(
+STEP_STRATA_SQL = with_ctes(
     f"SELECT s.*, {_TYPE_SQL} AS stratum FROM s LEFT JOIN cur c USING (customer_id)",
     s=STEP_ROWS_SQL,
     cur=CURRENT_PROFILES_SQL,
@@ -52,7 +52,7 @@ EMPIRICAL_PROPENSITY_SQL = with_ctes(
     """
 SELECT stratum, action, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY stratum) AS propensity
 FROM st GROUP BY stratum, action""",
-    st=STRATIFIED_STEPS_SQL,
+    st=STEP_STRATA_SQL,
 )
 
 
@@ -80,7 +80,7 @@ FROM st CROSS JOIN (SELECT * FROM (VALUES """
     + ", ".join(f"('{a}')" for a in ACTIONS)
     + """) v(action)) a
 LEFT JOIN ep ON ep.stratum = st.stratum AND ep.action = a.action""",
-    st=STRATIFIED_STEPS_SQL,
+    st=STEP_STRATA_SQL,
     ep=EMPIRICAL_PROPENSITY_SQL,
 )
 
