@@ -50,3 +50,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root; never reused."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(shared_root(spark), "vitrine", job, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (reliable, survives
+    executor loss), making sure the folder is configured first."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
