@@ -170,10 +170,12 @@ def gradient_days(
     weight: str,
     theta_dir: str,
     learning_rate: float = 1e-4,
+    open_days: Sequence[str] = (),
 ) -> list[tuple[str, str, float]]:
     """Apply one weighted gradient step per day of ``data`` (column ``day``) in the
     given order, resuming from theta files stored in ``theta_dir``; return the
-    (day, feature, theta) history."""
+    (day, feature, theta) history. Days in ``open_days`` may still receive rows:
+    their theta is returned but not stored."""
     features = list(features)
     stored = {n[4:-5]: n for n in store.list_names(spark, theta_dir) if n.startswith("day=") and n.endswith(".json")}
     theta = {f: 0.0 for f in features}
@@ -189,7 +191,8 @@ def gradient_days(
             ).collect()[0]
             n = g["_n"] or 1
             theta = {f: theta[f] - learning_rate * float(g[f] or 0.0) / n for f in features}
-            store.write_json(spark, os.path.join(theta_dir, f"day={d}.json"), theta)
+            if d not in open_days:
+                store.write_json(spark, os.path.join(theta_dir, f"day={d}.json"), theta)
         history += [(d, f, float(theta[f])) for f in features]
     return history
 

@@ -216,8 +216,9 @@ def partial_fit_stream(
     """Update a logistic model once per arrival day (UTC day of first ingest_ts).
 
     ``weights`` is (impression_id, weight); ``features_of`` adds the feature
-    columns. Days are fitted in order once a later day has arrived; the last
-    day is fitted when the stream has drained."""
+    columns. Days are fitted and stored in order once a later day has arrived;
+    the last day is fitted for the result when the stream has drained but not
+    stored, so a restart that brings more of its rows fits it again."""
     stage = os.path.join(work_dir, "staged")
     theta_dir = os.path.join(work_dir, "theta")
     checkpoint = os.path.join(work_dir, "checkpoint")
@@ -248,5 +249,10 @@ def partial_fit_stream(
     )
     q.awaitTermination()
     days, data = staged_days()
-    history = models.gradient_days(spark, data, days, features, label, "weight", theta_dir, learning_rate) if days else []
+    # The last day stays open: a restart with more files may add rows to it.
+    history = (
+        models.gradient_days(spark, data, days, features, label, "weight", theta_dir, learning_rate, open_days=days[-1:])
+        if days
+        else []
+    )
     return models.history_frame(spark, history)
