@@ -28,6 +28,7 @@ from vitrine.functions.exprs import utc_day
 from vitrine.functions.text import strip_blanks
 from vitrine.operators import models
 from vitrine.sources import store
+from vitrine.sources.tables import collect_bounded
 
 IMPRESSION_SCHEMA = T.StructType(
     [
@@ -136,6 +137,7 @@ def clean_stream(
 
 
 MAP_SCHEMA = "value string, id int"
+MAX_CATEGORIES = 1_000_000
 
 
 def _latest_map(spark: SparkSession, map_dir: str, before: int, initial: list[tuple[str, int]]):
@@ -169,8 +171,9 @@ def growing_encoder_stream(
             mapping = {k: int(v) for k, v in store.read_json(spark, version_path).items()}
         else:
             mapping = _latest_map(spark, map_dir, batch_id, initial)
-            # Distinct values of one categorical column: bounded by its cardinality.
-            seen = [r[0] for r in batch.select(column).where(F.col(column).isNotNull()).distinct().collect()]
+            # Distinct values of one categorical column: its map is driver-side state.
+            distinct = batch.select(column).where(F.col(column).isNotNull()).distinct()
+            seen = [r[0] for r in collect_bounded(distinct, MAX_CATEGORIES, f"{column} values of a batch")]
             nxt = max(mapping.values(), default=-1) + 1
             for value in sorted(v for v in seen if v not in mapping):
                 mapping[value] = nxt
