@@ -281,6 +281,9 @@ def isotonic_calibration(spark: SparkSession, table_dir: str) -> DataFrame:
 # ------------------------------------------------------- factorization machine
 
 FM_FIELDS = embed.FIELDS
+# adamW weight decay of the trained FM: without it the per-banner factors fit
+# the training weeks and rank later weeks worse.
+FM_WEIGHT_DECAY = 0.1
 
 
 def fm_frames(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -303,7 +306,7 @@ def fm_training(spark: SparkSession, table_dir: str, version: str = "fm_trained"
     data = checkpointed(fm_frames(spark, table_dir))
     best = None
     for step in (0.05, 0.1):
-        params, loss = _fm_val_loss(spark, data, 8, step, 0.0, 60, version)
+        params, loss = _fm_val_loss(spark, data, 8, step, FM_WEIGHT_DECAY, 60, version)
         if best is None or loss < best[1]:
             best = (params, loss)
     path = os.path.join(run_dir(spark, "fm_parameters"), f"model_version={version}")
