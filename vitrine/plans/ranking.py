@@ -15,6 +15,7 @@ from vitrine.plans.embeddings import PARAMETER_ROWS_SQL, params
 from vitrine.session import run_dir
 from vitrine.sources import inputs
 from vitrine.sources.inputs import CURRENT_PROFILES_SQL, FIRST_DELIVERIES_SQL, with_ctes
+from vitrine.sources.tables import collect_bounded
 
 TOP_N = 5
 EPSILON = 0.05
@@ -34,16 +35,27 @@ def eligible_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
     return pairs.join(live, "customer_id", "left_semi").join(active, "banner_id")
 
 
+MAX_SIZE_OPTIONS = 10_000
+
+
 def size_options(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every combination of the manipulable banner columns (here: banner_size)."""
     return table(spark, table_dir, "banners").select("banner_size").distinct()
 
 
+def with_size_options(df: DataFrame, spark: SparkSession, table_dir: str) -> DataFrame:
+    """``df`` repeated once per size option, as a ``banner_size`` column.
+
+    The options are the catalog's distinct sizes, collected with a size check
+    and exploded on every row: a per-row generator, no join."""
+    sizes = [r[0] for r in collect_bounded(size_options(spark, table_dir), MAX_SIZE_OPTIONS, "banner size options")]
+    options = F.array(*[F.lit(v).cast("string") for v in sizes]) if sizes else F.array().cast("array<string>")
+    return df.select("*", F.explode(options).alias("banner_size"))
+
+
 def candidate_expansion(spark: SparkSession, table_dir: str) -> DataFrame:
     """All (customer, eligible active banner, size option) candidates."""
-    # The option table holds the catalog's distinct sizes: a handful of rows.
-    options = F.broadcast(size_options(spark, table_dir))
-    return eligible_pairs(spark, table_dir).crossJoin(options).select(
+    return with_size_options(eligible_pairs(spark, table_dir), spark, table_dir).select(
         "customer_id", "banner_id", "banner_size", "banner_group", "product_id"
     )
 
@@ -194,8 +206,9 @@ def banner_score_table(spark: SparkSession, table_dir: str) -> DataFrame:
     active = table(spark, table_dir, "banners").where(F.col("retired_at").isNull()).select(
         "banner_id", "banner_group", "product_id"
     )
-    buckets = spark.range(-1, 10).select(F.when(F.col("id") >= 0, F.col("id")).alias("age_bucket"))
-    grid = active.crossJoin(F.broadcast(size_options(spark, table_dir))).crossJoin(F.broadcast(buckets))
+    # Age buckets 0..9 and null (age unknown).
+    buckets = F.array(F.lit(None).cast("long"), *[F.lit(b).cast("long") for b in range(10)])
+    grid = with_size_options(active, spark, table_dir).select("*", F.explode(buckets).alias("age_bucket"))
     coded = grid.select(
         "*",
         F.col("banner_id").cast("long").alias("code_banner_id"),
