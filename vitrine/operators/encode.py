@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.clean import unpivot_text
+from vitrine.sources.tables import collect_bounded
 
 STATE_SCHEMA = "col_name string, kind string, value string, id int, next_id int, mean double, stddev double"
 STATE_COLUMNS = ["col_name", "kind", "value", "id", "next_id", "mean", "stddev"]
@@ -201,12 +202,13 @@ def apply_frequency_index(df: DataFrame, index: DataFrame, cols: Sequence[str],
     for c in cols:
         ix = index.where(F.col("col_name") == c)
         known = ix.where(F.col("value").isNotNull()).select(F.col("value").alias("_v"), F.col("idx").alias("_i"))
-        unseen = ix.where(F.col("value").isNull()).select(F.col("idx").alias("_u"))
+        # The index of null and unseen values: one row per column at most.
+        unseen = collect_bounded(ix.where(F.col("value").isNull()).select("idx"), 1, f"null index of {c}")
+        fallback = F.lit(unseen[0][0] if unseen else None).cast("long")
         out = (
             out.join(known, F.col(c).cast("string") == F.col("_v"), "left")
-            .crossJoin(unseen)
-            .withColumn(f"{c}{suffix}", F.coalesce(F.col("_i"), F.col("_u")).cast("long"))
-            .drop("_v", "_i", "_u")
+            .withColumn(f"{c}{suffix}", F.coalesce(F.col("_i").cast("long"), fallback))
+            .drop("_v", "_i")
         )
     return out
 
