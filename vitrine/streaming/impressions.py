@@ -95,18 +95,31 @@ def append_first_deliveries(
     """Write ``prepare(first deliveries new to this batch)`` to ``folder/batch_id=<id>``.
 
     New means: the earliest delivery in the batch of an impression that no
-    lower batch id has written. The earlier keys are read as one column and
-    anti-joined; a replay of batch N overwrites only its own folder.
+    lower batch id has written. The earlier keys are read as one column,
+    limited to the batch's id range, and anti-joined; rows are written sorted
+    by id so that range prunes old files. A replay of batch N overwrites only
+    its own folder.
     """
     spark = batch.sparkSession
-    firsts = earliest_delivery(batch)
-    if store.exists(spark, folder):
-        earlier = spark.read.parquet(folder).where(F.col("batch_id") < batch_id).select("impression_id")
-        firsts = firsts.join(earlier, "impression_id", "left_anti")
-    writer = prepare(firsts).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(folder, f"batch_id={batch_id}"))
+    cached = earliest_delivery(batch).persist()
+    firsts = cached
+    try:
+        if store.exists(spark, folder):
+            lo, hi = firsts.agg(F.min("impression_id"), F.max("impression_id")).collect()[0]
+            # Only earlier rows in this batch's id range can match; the range is
+            # pushed to the scan, where per-file min/max statistics skip the rest.
+            earlier = (
+                spark.read.parquet(folder)
+                .where((F.col("batch_id") < batch_id) & F.col("impression_id").between(lo, hi))
+                .select("impression_id")
+            )
+            firsts = firsts.join(earlier, "impression_id", "left_anti")
+        writer = prepare(firsts).sortWithinPartitions("impression_id").write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(os.path.join(folder, f"batch_id={batch_id}"))
+    finally:
+        cached.unpersist()
 
 
 def clean_stream(
