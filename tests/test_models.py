@@ -151,9 +151,9 @@ def test_outcome_models_laws(spark, mid_dir):
     assert (coefs["feature"] == "intercept").groupby(coefs["product"]).sum().eq(1).all()
     assert np.isfinite(coefs["coefficient"]).all()
     for product, g in coefs.groupby("product"):
-        leaf = g[g["feature"].str.lower() == f"promo_{product}".lower()]
-        if len(leaf):
-            assert leaf["coefficient"].iloc[0] > 0, product
+        leaf = g[g["feature"].str.lower() == f"promo_{product}"]
+        assert len(leaf) == 1, product
+        assert leaf["coefficient"].iloc[0] > 0, product
 
 
 def test_action_value_table_laws(spark, mid_dir):
