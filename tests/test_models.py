@@ -139,6 +139,7 @@ def test_model_based_ipw_laws(spark, mid_dir):
     assert w.count() == w.select("customer_id", "step").distinct().count()
     p = learning.propensity_model(spark, mid_dir)
     joined = w.join(p, ["customer_id", "step", "action"]).toPandas()
+    assert (joined.groupby("action")["weight"].mean() - 1.0).abs().max() <= 0.2
     for _, g in joined.groupby("action"):
         g = g.sort_values("p")
         assert (np.diff(g["weight"].to_numpy()) <= 1e-9).all()
@@ -159,6 +160,16 @@ def test_outcome_models_laws(spark, mid_dir):
 def test_action_value_table_laws(spark, mid_dir):
     v = learning.action_value_table(spark, mid_dir).toPandas()
     assert not v.duplicated(["customer_id", "action"]).any()
+    con = duck(mid_dir)
+    max_cost = con.execute(
+        "SELECT max(value) FROM hierarchy_values WHERE tree = 'action' AND kind = 'cost'"
+    ).fetchone()[0]
+    names = ", ".join(f"'{p}'" for p in PRODUCTS)
+    reward_sum = con.execute(
+        f"""SELECT coalesce(sum(value), 0) FROM (SELECT DISTINCT lower(node) AS n, value FROM hierarchy_values
+            WHERE tree = 'product' AND kind = 'reward' AND lower(node) IN ({names}))"""
+    ).fetchone()[0]
+    assert (v["value"] >= -max_cost - 1e-12).all() and (v["value"] <= reward_sum + 1e-12).all()
     for _, g in v.groupby("customer_id"):
         assert g["best"].sum() == 1
         assert g.loc[g["best"], "value"].iloc[0] == g["value"].max()
