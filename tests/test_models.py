@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tests.oracle import duck
-from vitrine.operators import embed, metrics
+from vitrine.operators import embed, metrics, split
 from vitrine.plans import embeddings, learning, profiling, weighting
-from vitrine.sources.inputs import EVALUATION_SET_SQL, FIRST_DELIVERIES_SQL, PRODUCTS, with_ctes
+from vitrine.sources.inputs import EVALUATION_SET_SQL, FIRST_DELIVERIES_SQL, PRODUCTS, PURCHASE_COLUMNS, with_ctes
 
 FEATURES = learning.CLICK_FEATURES
 
@@ -185,6 +185,24 @@ def test_boosted_vs_logistic_laws(spark, mid_dir):
         assert math.isfinite(row["log_loss"]) and row["log_loss"] > 0
 
 
+@pytest.mark.xfail(
+    reason="measured: sf0.01 boosted 0.6231 / logistic 0.6246 vs base 0.6218 on 400 rows; "
+    "sf0.1 boosted 0.6388 / logistic 0.6367 vs base 0.6386",
+    strict=False,
+)
+def test_boosted_vs_logistic_beat_the_training_rate(spark, mid_dir):
+    r = learning.boosted_vs_logistic_outcome(spark, mid_dir).collect()
+    rows, _ = learning.outcome_rows(spark, mid_dir)
+    bought = sum((F.col(c) for c in PURCHASE_COLUMNS[1:]), F.col(PURCHASE_COLUMNS[0])) > 0
+    labelled = split.random_labels(rows.withColumn("y", bought.cast("double")), "customer_id", 0.2, 0.1, learning.SEED)
+    rate = labelled.where(F.col("split") != "test").agg(F.avg("y")).collect()[0][0]
+    base = labelled.where(F.col("split") == "test").agg(
+        F.avg(-(F.col("y") * math.log(rate) + (1 - F.col("y")) * math.log(1 - rate)))
+    ).collect()[0][0]
+    for row in r:
+        assert row["log_loss"] < base, row["model"]
+
+
 @pytest.mark.parametrize(
     "scale",
     [

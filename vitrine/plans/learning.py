@@ -196,7 +196,6 @@ def action_value_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def boosted_vs_logistic_outcome(spark: SparkSession, table_dir: str, seed: int = SEED) -> DataFrame:
     """Calibrated boosted trees vs weighted logistic regression on held-out customers."""
     from pyspark.ml.classification import GBTClassifier, LogisticRegression
-    from pyspark.ml.regression import IsotonicRegression
 
     rows, design = outcome_rows(spark, table_dir)
     rows = rows.withColumn("_label", (row_sum([F.col(c) for c in PURCHASE_COLUMNS]) > 0).cast("double"))
@@ -211,14 +210,17 @@ def boosted_vs_logistic_outcome(spark: SparkSession, table_dir: str, seed: int =
         subsamplingRate=0.8, minInstancesPerNode=20, seed=seed,
     )
     gbt_model = gbt.fit(train.where(~calib_mask))
-    calib = gbt_model.transform(train.where(calib_mask)).select(
-        F.get(vector_prob(), 1).alias("_p"), "_label", "weight"
-    )
-    iso = IsotonicRegression(featuresCol="_p", labelCol="_label", weightCol="weight").fit(calib)
-    gbt_test = gbt_model.transform(test).select("_label", F.get(vector_prob(), 1).alias("_p"))
-    gbt_test = iso.setFeaturesCol("_p").setPredictionCol("_cal").transform(gbt_test).select(
-        "_label", F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), F.col("_cal"))).alias("score")
-    )
+    # Platt scaling on held-out training customers: a one-feature logistic
+    # regression on the boosted logit, unweighted so it maps scores to the
+    # observed purchase rate; smoother than a step function on a small fold.
+    def logit_features(df):
+        p = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.get(vector_prob(), 1)))
+        return models.assemble(df.select("_label", F.log(p / (1 - p)).alias("_z")), ["_z"], "_zf")
+
+    calib = logit_features(gbt_model.transform(train.where(calib_mask)).drop("weight"))
+    platt = LogisticRegression(featuresCol="_zf", labelCol="_label", regParam=0.0).fit(calib)
+    gbt_test = logit_features(gbt_model.transform(test))
+    gbt_test = platt.transform(gbt_test).select("_label", F.get(vector_prob(), 1).alias("score"))
     lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="weight", regParam=1e-3).fit(train)
     lr_test = lr.transform(test).select("_label", F.get(vector_prob(), 1).alias("score"))
     parts = []
