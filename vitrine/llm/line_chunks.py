@@ -22,7 +22,12 @@ _BASE = 0x9E3779B97F4A7C15
 def line_chunks(text: str | None, window: int = 2, one_in: int = 3) -> list[tuple[int, int, int]]:
     """Start, end (code points, the line break included) and signed hash of each chunk of
     two lines or more. A chunk ends after a line where the rolling hash over ``window``
-    line hashes is divisible by ``one_in``, but never after its first line."""
+    line hashes is divisible by ``one_in``, but never after its first line. A last line
+    that is left alone also counts together with the chunk before it."""
+
+    def chunk(start: int, end: int) -> tuple[int, int, int]:
+        return start, end, xxhash.xxh64_intdigest(text[start:end].rstrip("\n").encode()) - (1 << 63)
+
     if not text:
         return []
     lines = text.split("\n")
@@ -34,12 +39,20 @@ def line_chunks(text: str | None, window: int = 2, one_in: int = 3) -> list[tupl
         at = min(at + len(line) + 1, len(text))
         last = i == len(lines) - 1
         if last or i > first and (rolling >> 20) % one_in == 0:
-            if i > first:
-                chunks.append((start, at, xxhash.xxh64_intdigest(text[start:at].rstrip("\n").encode()) - (1 << 63)))
+            if i > first or chunks:
+                chunks.append(chunk(start if i > first else chunks[-1][0], at))
             start, first = at, i + 1
     return chunks
 
 
+def later_copies(chunks: DataFrame, key: str) -> DataFrame:
+    """The rows of ``chunks`` whose ``hash`` and ``bytes`` both stand at an earlier place
+    (``key``, ``_text_key``, ``start``)."""
+    place = F.struct(F.col(key), F.col("_text_key"), F.col("start"))
+    firsts = chunks.groupBy("hash", "bytes").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    return chunks.join(stored(firsts, "first-line-chunks"), ["hash", "bytes"]).where(place > F.col("first"))
+
+
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the multi-line chunks that stand earlier in the corpus, and
     ``removed_chars``, the code points that this took.
@@ -58,7 +71,8 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     chunks = stored(
         found.select(key, "_text_key", F.explode("_chunks").alias("_c")).select(key, "_text_key", "_c.*"), "line-chunks"
     )
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the joins can split a very common chunk.
+    repeated = stored(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "repeated-line-chunks")
     suspects = chunks.join(repeated, "hash").groupBy(F.col(key).alias("_key"), F.col("_text_key").alias("_suspect_key")).agg(
         F.collect_list(F.struct("start", "end", "hash")).alias("_suspects")
     )
@@ -71,7 +85,4 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
         ),
         "line-chunk-copies",
     )
-    place = F.struct(F.col(key), F.col("_text_key"), F.col("start"))
-    firsts = copies.groupBy("hash", "bytes").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    later = copies.join(firsts, ["hash", "bytes"]).where(place > F.col("first"))
-    return without_pieces(docs, later.select(key, "_text_key", "start", "end"), key, text)
+    return without_pieces(docs, later_copies(copies, key), key, text)

@@ -71,8 +71,8 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _normal(line: Column) -> Column:
-    """A line in lower case, with digits and white space as single blanks."""
-    return F.trim(F.regexp_replace(F.lower(line), "[\\s\\d]+", " "))
+    """A line in lower case, with single blanks."""
+    return F.trim(F.regexp_replace(F.lower(line), "\\s+", " "))
 
 
 def shared_lines(docs: DataFrame, text: str, host: str, least_documents: int, least_share: float) -> DataFrame:
