@@ -6,7 +6,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +20,16 @@ from vitrine.session import run_dir
 ROWS_AT_ONCE = 500
 
 
+def _values(column: pa.Array) -> list:
+    """The rows of a column as Python values; lists of numbers by way of numpy, which is
+    many times faster, null lists as empty ones."""
+    if not pa.types.is_list(column.type) or not pa.types.is_integer(column.type.value_type):
+        return column.to_pylist()
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    numbers = column.flatten().to_numpy(zero_copy_only=False)
+    return [part.tolist() for part in np.split(numbers, np.cumsum(sizes)[:-1])] if len(sizes) else []
+
+
 def add_columns(rows: DataFrame, inputs: Sequence[str], added: str, task: Callable[[], Callable]) -> DataFrame:
     """``rows`` with the columns of the DDL text ``added``, computed in Python tasks.
 
@@ -35,7 +47,7 @@ def add_columns(rows: DataFrame, inputs: Sequence[str], added: str, task: Callab
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                made = work(*(batch.column(c).to_pylist() for c in inputs))
+                made = work(*(_values(batch.column(c)) for c in inputs))
                 columns = [batch.column(n) for n in names] + [pa.array(v, t) for v, t in zip(made, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, *new.names])
 

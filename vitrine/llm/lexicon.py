@@ -21,58 +21,42 @@ import tempfile
 from array import array
 
 import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from vitrine.llm.common import add_columns
+from vitrine.llm.common import add_columns, stored
 
 #: Words in the lexicon and their longest length in characters: they bound what is shipped.
 LEXICON_WORDS, LONGEST_WORD = 50_000, 40
 #: Words that a worker remembers besides; when full, the table starts anew.
 MOST_WORDS = 700_000
 
-#: The characters by which a byte-level vocabulary writes the bytes that don't print.
+#: How byte-level vocabularies cut texts into pieces before merging.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The characters by which such vocabularies write the bytes that don't print.
 _UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
-_CHARACTERS = {b: chr(256 + _UNPRINTED.index(b)) if b in _UNPRINTED else chr(b) for b in range(256)}
-_BYTES = {c: b for b, c in _CHARACTERS.items()}
+_BYTES = {chr(256 + _UNPRINTED.index(b)) if b in _UNPRINTED else chr(b): b for b in range(256)}
 #: White space in which a cut before every space would be wrong.
 _LONG_SPACE = re.compile(r"\s (?:\s|\Z)")
-#: Below this character, all libraries agree on what a letter is.
-_LATIN_END = "ɐ"
 
 
 class Merges:
-    """The merge rules of a byte-level BPE vocabulary, applied to single pieces."""
+    """The merge rules of a byte-level BPE vocabulary."""
 
     def __init__(self, tokenizer_json: str):
         told = json.loads(tokenizer_json)
-        rules = Tokenizer.from_str(tokenizer_json)
-        self.cutter, self.model = rules.pre_tokenizer, rules.model
+        vocabulary = told["model"]["vocab"]
+        merged = [vocabulary[r.replace(" ", "") if isinstance(r, str) else "".join(r)] for r in told["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary must number its tokens in the order of its merges")
+        self.token_bytes = {i: bytes(_BYTES[c] for c in token) for token, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
-        self.token_bytes = {i: bytes(_BYTES[c] for c in token) for token, i in told["model"]["vocab"].items()}
+        ranks = {token: i for i, token in self.token_bytes.items() if i not in self.special.values()}
+        #: The ids of any text without special tokens: its pieces' bytes, merged pair by pair.
+        self.text = tiktoken.Encoding("merges", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
 
-    def piece(self, text: str) -> list[int]:
-        """The ids of a piece of letters or marks, perhaps after a space: its bytes, merged
-        pair by pair in the order of the rules."""
-        letters = text.replace(" ", _CHARACTERS[32]) if text.isascii() else text.encode().decode("latin-1").translate(_CHARACTERS)
-        return [t.id for t in self.model.tokenize(letters)]
-
-    def text(self, text: str) -> list[int]:
-        """The ids of any text without special tokens."""
-        return [t.id for piece, _ in self.cutter.pre_tokenize_str(text) for t in self.model.tokenize(piece)]
-
-    def word(self, text: str) -> list[int]:
-        """The ids of a word with the space before it."""
-        if text.isalpha() and max(text) < _LATIN_END:
-            return self.piece(" " + text)
-        special = next((s for s in self.special if s in text), None)
-        if special is None:
-            return self.text(" " + text)
-        left, right = (" " + text).split(special, 1)
-        return [*self.text(left), self.special[special], *self.text(right)]
-
 
 class Lexicon:
     """A minimal acyclic transducer from words to lists of ids, in six integer arrays."""
@@ -159,7 +143,6 @@ class Encoder:
     def __init__(self, merges: Merges, lexicon: Lexicon):
         self.merges, self.lexicon = merges, lexicon
         self.known: dict[str, bytes] = {}
-        self.marks = {mark: array("i", merges.piece(mark)).tobytes() for mark in ".,"}
         self.special = re.compile("|".join(map(re.escape, merges.special)) or r"(?!)")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -181,15 +164,7 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         for word, ids in zip(words, self.lexicon.find([b" " + w.encode() for w in words]), strict=True):
-            self.known[word] = self._merged(word) if ids is None else ids.astype(np.int32).tobytes()
-
-    def _merged(self, word: str) -> bytes:
-        """Final points and commas are pieces of their own, so the word before them may be known."""
-        if word[-1:] in (".", ",") and word[:-1].isalpha() and max(word) < _LATIN_END:
-            if (start := self.known.get(word[:-1])) is None:
-                self.known[word[:-1]] = start = self._merged(word[:-1])
-            return start + self.marks[word[-1]]
-        return array("i", self.merges.word(word)).tobytes()
+            self.known[word] = array("i", self.merges.text(" " + word)).tobytes() if ids is None else ids.astype(np.int32).tobytes()
 
     def _in_parts(self, text: str) -> list[int]:
         """Texts with special tokens or longer white space, by the vocabulary's own cutting."""
@@ -206,9 +181,18 @@ def _merges(tokenizer_json: str) -> Merges:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` most frequent words after a space, counted over all of ``docs``."""
+    """The most frequent words after a space, counted over all of ``docs``: as many steps of
+    frequency as hold ``most`` words together, so that no more than these are collected."""
     words = docs.select(F.explode(F.split(text, " ")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
-    return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
+    often = words.groupBy("word").count().where("count > 1").withColumn("step", F.floor(16 * F.log2("count")).cast("int"))
+    often = stored(often, "frequent-words")
+    total, least = 0, None
+    for row in sorted(often.groupBy("step").agg(F.count("*").alias("n")).collect(), reverse=True):
+        total += row["n"]
+        if total > most:
+            break
+        least = row["step"]
+    return [] if least is None else [r["word"] for r in often.where(F.col("step") >= least).select("word").collect()]
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text", lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -217,7 +201,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text", l
     empty texts have none."""
     context = docs.sparkSession.sparkContext
     merges = _merges(tokenizer_json)
-    lexicon = Lexicon.compiled({f" {w}".encode(): merges.word(w) for w in frequent_words(docs, text, lexicon_words)})
+    lexicon = Lexicon.compiled({f" {w}".encode(): merges.text(f" {w}") for w in frequent_words(docs, text, lexicon_words) if not any(t in w for t in merges.special)})
     shipped = context.broadcast((tokenizer_json, lexicon))
 
     def task():
