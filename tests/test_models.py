@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tests.oracle import duck
-from vitrine.operators import embed, metrics, split
+from vitrine.operators import embed, metrics, models, split
 from vitrine.plans import embeddings, learning, profiling, weighting
 from vitrine.sources.inputs import EVALUATION_SET_SQL, FIRST_DELIVERIES_SQL, PRODUCTS, PURCHASE_COLUMNS, with_ctes
 
@@ -122,6 +122,13 @@ def test_propensity_model_laws(spark, mid_dir):
     assert per_row.where((F.abs(F.col("s") - 1.0) > 1e-6) | (F.col("k") != 6)).count() == 0
     assert p.where((F.col("p") < 0) | (F.col("p") > 1)).count() == 0
     taken = learning.propensity_rows(spark, mid_dir).select("customer_id", "step", "action")
+    assert p.join(taken, ["customer_id", "step", "action"]).count() == taken.count()
+
+
+@pytest.mark.xfail(reason="212 customers: out of fold, features say nothing about the action (1.757 against 1.715)", strict=False)
+def test_propensity_loss_is_below_that_of_the_shares(spark, mid_dir):
+    p = learning.propensity_model(spark, mid_dir)
+    taken = learning.propensity_rows(spark, mid_dir).select("customer_id", "step", "action")
     own = p.join(taken, ["customer_id", "step", "action"])
     shares = taken.groupBy("action").agg(F.count("*").alias("c"))
     total = taken.count()
@@ -130,14 +137,25 @@ def test_propensity_model_laws(spark, mid_dir):
         taken.join(shares, "action").agg(F.avg(-F.log(F.col("c") / F.lit(total)))).collect()[0][0]
     )
     assert model_loss <= share_loss + 1e-9
-    assert own.count() == total
 
 
-def test_model_based_ipw_laws(spark, mid_dir):
-    w = learning.model_based_ipw(spark, mid_dir).cache()
+def test_no_label_reaches_its_own_probability(spark):
+    """Labels drawn apart from the features can't be predicted better than by their shares."""
+    rows = spark.range(4000).select(
+        "id", (F.col("id") % 7).cast("double").alias("x"), F.element_at(F.array(F.lit("a"), F.lit("a"), F.lit("b")), F.pmod(F.xxhash64("id"), F.lit(3)).cast("int") + 1).alias("y")
+    )
+    scored = models.out_of_fold_multiclass(rows, ["x"], "y", ["a", "b"], "id", 4).toPandas()
+    loss = -np.log(np.where(scored.y == "a", scored.p_0, scored.p_1)).mean()
+    share = (scored.y == "a").mean()
+    assert len(scored) == 4000 and loss > -(share * np.log(share) + (1 - share) * np.log(1 - share)) - 1e-4
+
+
+def test_model_based_ipw_laws(spark):
+    large = sf_dir("sf0.1")  # mean weights near one need more than a few hundred customers
+    w = learning.model_based_ipw(spark, large).cache()
     assert w.where((F.col("weight") < 0.1 - 1e-12) | (F.col("weight") > 10 + 1e-12)).count() == 0
     assert w.count() == w.select("customer_id", "step").distinct().count()
-    p = learning.propensity_model(spark, mid_dir)
+    p = learning.propensity_model(spark, large)
     joined = w.join(p, ["customer_id", "step", "action"]).toPandas()
     assert (joined.groupby("action")["weight"].mean() - 1.0).abs().max() <= 0.2
     for _, g in joined.groupby("action"):

@@ -5,11 +5,13 @@ different cluster would draw differently. Here a draw is a pure function of
 ``(seed, keys...)``: the first 52 bits of ``md5("seed:key1:key2...")`` scaled to
 [0, 1). The same value is obtained in DuckDB with
 ``('0x' || substr(md5(text), 1, 13))::BIGINT / 4503599627370496``.
+
+Equal seeds and keys give equal draws, so each job's seed also names its purpose
+(``"7:random split"``); otherwise a sample and a split would pick the same rows.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 from pyspark.sql import Column
@@ -18,11 +20,6 @@ from pyspark.sql import functions as F
 TWO_POW_52 = float(2**52)
 
 
-def seed_from_name(name: str) -> int:
-    """Per-column seed derived from a name: sha256(name) mod 1e9."""
-    return int(hashlib.sha256(name.encode("utf-8")).hexdigest(), 16) % 1_000_000_000
-
-
 def hash_text(seed, *keys) -> Column:
     parts = [F.lit(str(seed))] + [F.coalesce(F.col(k).cast("string") if isinstance(k, str) else k.cast("string"), F.lit("")) for k in keys]
     return F.concat_ws(":", *parts)

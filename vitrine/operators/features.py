@@ -122,7 +122,7 @@ class Scorecard:
 
 def bernoulli(df: DataFrame, prob_col: str, keys: Sequence[str], seed: int, out_col: str = "outcome") -> DataFrame:
     """outcome = 1 when a seeded uniform of (seed, keys) is below the probability."""
-    return df.withColumn(out_col, (uniform(seed, *keys) < F.col(prob_col)).cast("int"))
+    return df.withColumn(out_col, (uniform(f"{seed}:outcome", *keys) < F.col(prob_col)).cast("int"))
 
 
 def weighted_row_sum(weights: Mapping[str, float]) -> Column:

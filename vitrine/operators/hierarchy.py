@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpointed
 from vitrine.sources.tables import collect_bounded
 
 MAX_HIERARCHY_ROWS = 100_000
@@ -28,23 +29,18 @@ def tree_nodes(edges: DataFrame) -> DataFrame:
     return e.select("tree", F.col("parent").alias("node")).union(e.select("tree", F.col("child").alias("node"))).distinct()
 
 
-def closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(tree, node, ancestor): each node with itself and every node it is reachable from."""
-    e = distinct_edges(edges)
-    pairs = tree_nodes(edges).select("tree", "node", F.col("node").alias("ancestor")).union(
-        e.select("tree", F.col("child").alias("node"), F.col("parent").alias("ancestor"))
-    ).distinct()
-    size = pairs.count()
-    for _ in range(max_rounds):
-        step = pairs.alias("p").join(
-            e.alias("e"), (F.col("p.tree") == F.col("e.tree")) & (F.col("p.ancestor") == F.col("e.child"))
-        ).select(F.col("p.tree").alias("tree"), F.col("p.node").alias("node"), F.col("e.parent").alias("ancestor"))
-        grown = pairs.union(step).distinct()
-        new_size = grown.count()
-        pairs = grown
-        if new_size == size:
-            break
-        size = new_size
+def closure(edges: DataFrame) -> DataFrame:
+    """(tree, node, ancestor): each node with itself and every node it is reachable from.
+
+    Each round joins the pairs with themselves, so paths double in length, and is
+    checkpointed, so that plans stay short; it ends when a round adds nothing."""
+    nodes = tree_nodes(edges).select("tree", "node", F.col("node").alias("ancestor"))
+    direct = distinct_edges(edges).select("tree", F.col("child").alias("node"), F.col("parent").alias("ancestor"))
+    pairs, size = checkpointed(nodes.union(direct).distinct()), 0
+    while (grown := pairs.count()) > size:
+        size = grown
+        above = pairs.select("tree", F.col("node").alias("ancestor"), F.col("ancestor").alias("further"))
+        pairs = checkpointed(pairs.join(above, ["tree", "ancestor"]).select("tree", "node", F.col("further").alias("ancestor")).distinct())
     return pairs
 
 

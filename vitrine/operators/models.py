@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import FMClassifier, LogisticRegression
@@ -75,39 +76,38 @@ def out_of_fold_multiclass(
     label: str,
     classes: Sequence[str],
     fold_key: str,
-    k: int = 5,
+    k: int = 3,
     seed: int = 0,
     floor: float = 1e-4,
 ) -> DataFrame:
-    """Add ``p_{i}`` (per class) to every row: out-of-fold multinomial logistic
-    probabilities, isotonic-calibrated per class (one-vs-rest), limited below by
-    ``floor`` and renormalised to sum to one."""
+    """Add ``p_{i}`` (per class) to every row: multinomial logistic probabilities,
+    calibrated by a second logistic fit on their logarithms, limited below by ``floor``
+    and renormalised to sum to one.
+
+    Of the ``k`` folds, one is scored, the next one calibrates and the others train, in
+    turn, so no row's label takes part in its own score."""
+    if k < 3:
+        raise ValueError("at least 3 folds are needed: to train, to calibrate and to score")
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     data = assemble(df, features).withColumn("_label", index[F.col(label)]).withColumn("_fold", fold_of(fold_key, k, seed))
-    train = data.where(F.col("_label").isNotNull())
+    n = len(classes)
+    logs = [f"_log{i}" for i in range(n)]
+    probability = vector_to_array("probability")
     parts = []
     for fold in range(k):
-        lr = LogisticRegression(featuresCol="features", labelCol="_label", family="multinomial", regParam=1e-3, maxIter=100)
-        model = lr.fit(train.where(F.col("_fold") != fold))
-        pred = model.transform(data.where(F.col("_fold") == fold)).withColumn("_prob", vector_to_array("probability"))
-        parts.append(pred.drop("rawPrediction", "probability", "prediction"))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    n = len(classes)
-    oof = oof.select("*", *[F.coalesce(F.get(F.col("_prob"), i), F.lit(0.0)).alias(f"_raw{i}") for i in range(n)])
-    # Cut the lineage of the k fitted models before the per-class calibration
-    # passes; the checkpoint goes to the shared spark.checkpoint.dir.
-    oof = checkpointed(oof)
-    for i in range(n):
-        fit_rows = oof.where(F.col("_label").isNotNull()).select(
-            F.col(f"_raw{i}").alias("_f"), (F.col("_label") == float(i)).cast("double").alias("_y")
+        held = [fold, (fold + 1) % k]
+        known = F.col("_label").isNotNull()
+        lr = LogisticRegression(featuresCol="features", labelCol="_label", family="multinomial", regParam=0.05, maxIter=100)
+        model = lr.fit(data.where(known & ~F.col("_fold").isin(held)))
+        scored = model.transform(data.where(F.col("_fold").isin(held))).select(
+            *df.columns, "_label", "_fold", *[F.log(F.greatest(F.coalesce(F.get(probability, i), F.lit(0.0)), F.lit(floor))).alias(c) for i, c in enumerate(logs)]
         )
-        iso = IsotonicRegression(featuresCol="_f", labelCol="_y", isotonic=True).fit(fit_rows)
-        oof = iso.setFeaturesCol(f"_raw{i}").setPredictionCol(f"_cal{i}").transform(oof)
-    floored = [F.greatest(F.lit(floor), F.col(f"_cal{i}")) for i in range(n)]
+        scored = assemble(checkpointed(scored), logs)
+        calibration = lr.fit(scored.where(known & (F.col("_fold") == held[1])))
+        parts.append(calibration.transform(scored.where(F.col("_fold") == fold)).select(*df.columns, probability.alias("_p")))
+    floored = [F.greatest(F.lit(floor), F.coalesce(F.get("_p", i), F.lit(0.0))) for i in range(n)]
     total = row_sum(floored)
-    return oof.select(*df.columns, *[(floored[i] / total).alias(f"p_{i}") for i in range(n)])
+    return reduce(DataFrame.unionByName, parts).select(*df.columns, *[(floored[i] / total).alias(f"p_{i}") for i in range(n)])
 
 
 def fm_pipeline_fit(df: DataFrame, fields: Sequence[str], label: str, factor_size: int, step_size: float, reg_param: float, max_iter: int = 60, seed: int = 0):

@@ -4,19 +4,20 @@
 computed with one aggregation for numeric statistics and one grouped count
 over an unpivoted view for binary and categorical columns.
 
-``mock_from_summary`` draws each column from its own seed (derived from the
-column name) with hash-uniforms over ``spark.range(n)`` ids, so the result
+``mock_from_summary`` draws each column from its own seed (which holds the
+column's name) with hash-uniforms over ``spark.range(n)`` ids, so the result
 depends only on the seed, never on partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.rand import normal, seed_from_name, uniform
+from vitrine.functions.rand import normal, uniform
 from vitrine.operators.clean import unpivot_text
 
 SUMMARY_SCHEMA = "section string, col_name string, key string, value double"
@@ -127,186 +128,33 @@ def summarize(df: DataFrame, binary: Sequence[str], categorical: Sequence[str],
 
 def mock_from_summary(spark: SparkSession, summary_rows: Sequence, n: int, seed: int = 0) -> DataFrame:
     """Mock table of ``n`` rows following a collected summary (rows of
-    section, col_name, key, value). Columns sorted by name, original types."""
-    schema = {r["col_name"]: r["key"] for r in summary_rows if r["section"] == "schema"}
-    binary = {r["col_name"]: (r["key"], r["value"]) for r in summary_rows if r["section"] == "binary"}
-    cats: dict[str, list] = {}
-    nums: dict[str, dict] = {}
-    for r in summary_rows:
-        if r["section"] == "categorical":
-            cats.setdefault(r["col_name"], []).append((r["key"], r["value"]))
-        elif r["section"] == "numeric":
-            nums.setdefault(r["col_name"], {})[r["key"]] = r["value"]
-    ids = spark.range(max(int(n), 0)).withColumnRenamed("id", "_id")
-    exprs = {}
-    for c, (larger, share) in binary.items():
-        u = uniform(seed + seed_from_name(c), "_id")
-        other = "false" if larger in ("true", "false") else "0"
-        exprs[c] = F.when(u < F.lit(share), F.lit(larger)).otherwise(F.lit(other)).cast(schema[c])
-    for c, levels in cats.items():
-        u = uniform(seed + seed_from_name(c), "_id")
-        expr, acc = None, 0.0
-        for key, share in sorted(levels, key=lambda kv: kv[0]):
-            acc += share
-            val = F.lit(None).cast("string") if key == "null" else F.lit(key)
-            expr = F.when(u < F.lit(acc), val) if expr is None else expr.when(u < F.lit(acc), val)
-        last = sorted(levels, key=lambda kv: kv[0])[-1][0]
-        expr = expr.otherwise(F.lit(None).cast("string") if last == "null" else F.lit(last))
-        exprs[c] = expr.cast(schema.get(c, "string"))
-    for c, st in nums.items():
-        z = normal(seed + seed_from_name(c), "_id")
-        sd = st.get("stddev") or 0.0
-        x = F.lit(st.get("mean") or 0.0) + F.lit(sd) * z
-        x = F.greatest(F.lit(st["min"]), F.least(F.lit(st["max"]), x))
-        exprs[c] = x.cast(schema.get(c, "double"))
-    cols = sorted(exprs)
-    return ids.select(*[exprs[c].alias(c) for c in cols])
-
-
-INTEGRAL_TYPES = ("tinyint", "smallint", "int", "bigint")
-
-
-def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, corr) for every ordered pair, diagonal included; null when
-    either column is constant (or all null).
+    section, col_name, key, value). Columns sorted by name, original types.
 
-    One aggregation of plain sums: per column its count, sum and sum of
-    squares; per pair the same over rows where both are present, plus the sum
-    of products. Integer columns are summed as longs and combined in decimal,
-    so the centred moments are exact; other columns use doubles.
+    Binary and categorical columns share one way: a uniform draw is looked up in the
+    column's cumulative shares. Numeric columns are normal draws within the range seen.
     """
-    cols = list(cols)
-    types = dict(df.dtypes)
-    exact = all(types[c] in INTEGRAL_TYPES for c in cols)
-    kind = "long" if exact else "double"
-    wide = "decimal(38,0)" if exact else "double"
-    # Aggregates as SQL text: hundreds of them, built without one JVM call per
-    # expression node.
-    x = [f"CAST(`{c}` AS {kind.upper()})" for c in cols]
-
-    def both(i, j, v):
-        return f"CASE WHEN {x[i]} IS NOT NULL AND {x[j]} IS NOT NULL THEN {v} END"
-
-    texts = []
-    for i in range(len(cols)):
-        texts += [(f"n_{i}", f"count({x[i]})"), (f"s_{i}", f"sum({x[i]})"), (f"q_{i}", f"sum({x[i]} * {x[i]})")]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            texts += [
-                (f"n_{i}_{j}", f"count({both(i, j, '1')})"),
-                (f"a_{i}_{j}", f"sum({both(i, j, x[i])})"),
-                (f"b_{i}_{j}", f"sum({both(i, j, x[j])})"),
-                (f"aa_{i}_{j}", f"sum({both(i, j, f'{x[i]} * {x[i]}')})"),
-                (f"bb_{i}_{j}", f"sum({both(i, j, f'{x[j]} * {x[j]}')})"),
-                (f"ab_{i}_{j}", f"sum({x[i]} * {x[j]})"),
-            ]
-    aggs = [F.expr(f"{sql} AS {name}") for name, sql in texts]
-    stats = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("col_name"),
-            F.col("_rows").alias("n_rows"),
-            F.col(f"nn_{c}").alias("n_nonnull"),
-            F.col(f"mean_{c}").alias("mean"),
-            F.col(f"sd_{c}").alias("stddev"),
-            F.col(f"min_{c}").alias("min"),
-            F.col(f"max_{c}").alias("max"),
-        )
-        for c in cols
-    ]
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
-def summarize(df: DataFrame, binary: Sequence[str], categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """Long summary: count, schema, binary ratios, category shares, numeric stats."""
-    spark = df.sparkSession
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    summarised = [c for c in list(binary) + list(categorical) + list(numeric) if c in types]
-    schema_rows = spark.createDataFrame(
-        [("schema", c, types[c], None) for c in summarised], SUMMARY_SCHEMA
-    )
-    count_row = df.agg(F.count("*").cast("double").alias("value")).select(
-        F.lit("count").alias("section"), F.lit("").alias("col_name"), F.lit("").alias("key"), "value"
-    )
-    parts = [count_row, schema_rows]
-    level_cols = [c for c in list(binary) + list(categorical) if c in types]
-    if level_cols:
-        counts = value_counts(df, level_cols)
-        bins = [c for c in binary if c in types]
-        if bins:
-            parts.append(
-                binary_ratios(counts.where(F.col("col_name").isin(bins))).select(
-                    F.lit("binary").alias("section"), "col_name", F.col("value").alias("key"), F.col("ratio").alias("value")
-                )
-            )
-        cats = [c for c in categorical if c in types]
-        if cats:
-            shares = counts.where(F.col("col_name").isin(cats)).withColumn(
-                "_rows", F.sum("count").over(Window.partitionBy("col_name"))
-            )
-            parts.append(
-                shares.select(
-                    F.lit("categorical").alias("section"),
-                    "col_name",
-                    F.coalesce(F.col("value"), F.lit("null")).alias("key"),
-                    (F.col("count") / F.col("_rows")).alias("value"),
-                )
-            )
-    nums = [c for c in numeric if c in types]
-    if nums:
-        stats = numeric_stats(df, nums)
-        parts.append(
-            stats.select(
-                "col_name",
-                F.explode(
-                    F.array(
-                        *[F.struct(F.lit(s).alias("key"), F.col(s).alias("value")) for s in ("mean", "stddev", "min", "max")]
-                    )
-                ).alias("kv"),
-            ).select(F.lit("numeric").alias("section"), "col_name", "kv.key", "kv.value")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def mock_from_summary(spark: SparkSession, summary_rows: Sequence, n: int, seed: int = 0) -> DataFrame:
-    """Mock table of ``n`` rows following a collected summary (rows of
-    section, col_name, key, value). Columns sorted by name, original types."""
-    schema = {r["col_name"]: r["key"] for r in summary_rows if r["section"] == "schema"}
-    binary = {r["col_name"]: (r["key"], r["value"]) for r in summary_rows if r["section"] == "binary"}
-    cats: dict[str, list] = {}
-    nums: dict[str, dict] = {}
+    told: dict[str, dict[str, dict]] = {}
     for r in summary_rows:
-        if r["section"] == "categorical":
-            cats.setdefault(r["col_name"], []).append((r["key"], r["value"]))
-        elif r["section"] == "numeric":
-            nums.setdefault(r["col_name"], {})[r["key"]] = r["value"]
-    ids = spark.range(max(int(n), 0)).withColumnRenamed("id", "_id")
-    exprs = {}
-    for c, (larger, share) in binary.items():
-        u = uniform(seed + seed_from_name(c), "_id")
-        other = "false" if larger in ("true", "false") else "0"
-        exprs[c] = F.when(u < F.lit(share), F.lit(larger)).otherwise(F.lit(other)).cast(schema[c])
-    for c, levels in cats.items():
-        u = uniform(seed + seed_from_name(c), "_id")
-        expr, acc = None, 0.0
-        for key, share in sorted(levels, key=lambda kv: kv[0]):
-            acc += share
-            val = F.lit(None).cast("string") if key == "null" else F.lit(key)
-            expr = F.when(u < F.lit(acc), val) if expr is None else expr.when(u < F.lit(acc), val)
-        last = sorted(levels, key=lambda kv: kv[0])[-1][0]
-        expr = expr.otherwise(F.lit(None).cast("string") if last == "null" else F.lit(last))
-        exprs[c] = expr.cast(schema.get(c, "string"))
-    for c, st in nums.items():
-        z = normal(seed + seed_from_name(c), "_id")
-        sd = st.get("stddev") or 0.0
-        x = F.lit(st.get("mean") or 0.0) + F.lit(sd) * z
-        x = F.greatest(F.lit(st["min"]), F.least(F.lit(st["max"]), x))
-        exprs[c] = x.cast(schema.get(c, "double"))
-    cols = sorted(exprs)
-    return ids.select(*[exprs[c].alias(c) for c in cols])
+        told.setdefault(r["section"], {}).setdefault(r["col_name"], {})[r["key"]] = r["value"]
+    levels = dict(told.get("categorical", {}))
+    for name, larger in told.get("binary", {}).items():
+        ((value, share),) = larger.items()
+        levels[name] = {value: share, "false" if value in ("true", "false") else "0": 1.0 - share}
+    types = {name: next(iter(kind)) for name, kind in told.get("schema", {}).items()}
+
+    def drawn(name: str) -> Column:
+        draw = f"{seed}:mock table:{name}"
+        if name in levels:
+            values = sorted(levels[name])
+            reached = F.lit([float(s) for s in accumulate(levels[name][v] for v in values)][:-1] or [2.0])
+            place = F.size(F.filter(reached, lambda share: share <= uniform(draw, "id")))
+            return F.nullif(F.get(F.lit(values), place), F.lit("null"))
+        stats = {k: v or 0.0 for k, v in told["numeric"][name].items()}
+        value = normal(draw, "id") * stats["stddev"] + stats["mean"]
+        return F.least(F.greatest(value, F.lit(stats["min"])), F.lit(stats["max"]))
+
+    names = sorted({*levels, *told.get("numeric", {})})
+    return spark.range(max(int(n), 0)).select(*[drawn(c).cast(types[c]).alias(c) for c in names])
 
 
 INTEGRAL_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -376,290 +224,3 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         f"THEN CAST({cov} AS DOUBLE) / sqrt(CAST({va} AS DOUBLE) * CAST({vb} AS DOUBLE)) END AS corr"
     )
     return long.selectExpr("col_a", "col_b", value)
-
-
-def summarize(df: DataFrame, binary: Sequence[str], categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """Long summary: count, schema, binary ratios, category shares, numeric stats."""
-    spark = df.sparkSession
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    summarised = [c for c in list(binary) + list(categorical) + list(numeric) if c in types]
-    schema_rows = spark.createDataFrame(
-        [("schema", c, types[c], None) for c in summarised], SUMMARY_SCHEMA
-    )
-    count_row = df.agg(F.count("*").cast("double").alias("value")).select(
-        F.lit("count").alias("section"), F.lit("").alias("col_name"), F.lit("").alias("key"), "value"
-    )
-    parts = [count_row, schema_rows]
-    level_cols = [c for c in list(binary) + list(categorical) if c in types]
-    if level_cols:
-        counts = value_counts(df, level_cols)
-        bins = [c for c in binary if c in types]
-        if bins:
-            parts.append(
-                binary_ratios(counts.where(F.col("col_name").isin(bins))).select(
-                    F.lit("binary").alias("section"), "col_name", F.col("value").alias("key"), F.col("ratio").alias("value")
-                )
-            )
-        cats = [c for c in categorical if c in types]
-        if cats:
-            shares = counts.where(F.col("col_name").isin(cats)).withColumn(
-                "_rows", F.sum("count").over(Window.partitionBy("col_name"))
-            )
-            parts.append(
-                shares.select(
-                    F.lit("categorical").alias("section"),
-                    "col_name",
-                    F.coalesce(F.col("value"), F.lit("null")).alias("key"),
-                    (F.col("count") / F.col("_rows")).alias("value"),
-                )
-            )
-    nums = [c for c in numeric if c in types]
-    if nums:
-        stats = numeric_stats(df, nums)
-        parts.append(
-            stats.select(
-                "col_name",
-                F.explode(
-                    F.array(
-                        *[F.struct(F.lit(s).alias("key"), F.col(s).alias("value")) for s in ("mean", "stddev", "min", "max")]
-                    )
-                ).alias("kv"),
-            ).select(F.lit("numeric").alias("section"), "col_name", "kv.key", "kv.value")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def mock_from_summary(spark: SparkSession, summary_rows: Sequence, n: int, seed: int = 0) -> DataFrame:
-    """Mock table of ``n`` rows following a collected summary (rows of
-    section, col_name, key, value). Columns sorted by name, original types."""
-    schema = {r["col_name"]: r["key"] for r in summary_rows if r["section"] == "schema"}
-    binary = {r["col_name"]: (r["key"], r["value"]) for r in summary_rows if r["section"] == "binary"}
-    cats: dict[str, list] = {}
-    nums: dict[str, dict] = {}
-    for r in summary_rows:
-        if r["section"] == "categorical":
-            cats.setdefault(r["col_name"], []).append((r["key"], r["value"]))
-        elif r["section"] == "numeric":
-            nums.setdefault(r["col_name"], {})[r["key"]] = r["value"]
-    ids = spark.range(max(int(n), 0)).withColumnRenamed("id", "_id")
-    exprs = {}
-    for c, (larger, share) in binary.items():
-        u = uniform(seed + seed_from_name(c), "_id")
-        other = "false" if larger in ("true", "false") else "0"
-        exprs[c] = F.when(u < F.lit(share), F.lit(larger)).otherwise(F.lit(other)).cast(schema[c])
-    for c, levels in cats.items():
-        u = uniform(seed + seed_from_name(c), "_id")
-        expr, acc = None, 0.0
-        for key, share in sorted(levels, key=lambda kv: kv[0]):
-            acc += share
-            val = F.lit(None).cast("string") if key == "null" else F.lit(key)
-            expr = F.when(u < F.lit(acc), val) if expr is None else expr.when(u < F.lit(acc), val)
-        last = sorted(levels, key=lambda kv: kv[0])[-1][0]
-        expr = expr.otherwise(F.lit(None).cast("string") if last == "null" else F.lit(last))
-        exprs[c] = expr.cast(schema.get(c, "string"))
-    for c, st in nums.items():
-        z = normal(seed + seed_from_name(c), "_id")
-        sd = st.get("stddev") or 0.0
-        x = F.lit(st.get("mean") or 0.0) + F.lit(sd) * z
-        x = F.greatest(F.lit(st["min"]), F.least(F.lit(st["max"]), x))
-        exprs[c] = x.cast(schema.get(c, "double"))
-    cols = sorted(exprs)
-    return ids.select(*[exprs[c].alias(c) for c in cols])
-
-
-INTEGRAL_TYPES = ("tinyint", "smallint", "int", "bigint")
-
-
-def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, corr) for every ordered pair, diagonal included; null when
-    either column is constant (or all null).
-
-    One aggregation of plain sums: per column its count, sum and sum of
-    squares; per pair the same over rows where both are present, plus the sum
-    of products. Integer columns are summed as longs and combined in decimal,
-    so the centred moments are exact; other columns use doubles.
-    """
-    cols = list(cols)
-    types = dict(df.dtypes)
-    exact = all(types[c] in INTEGRAL_TYPES for c in cols)
-    kind = "long" if exact else "double"
-    wide = "decimal(38,0)" if exact else "double"
-    x = [F.col(c).cast(kind) for c in cols]
-
-    def both(i, j, v):
-        return F.when(x[i].isNotNull() & x[j].isNotNull(), v)
-
-    aggs = []
-    for i in range(len(cols)):
-        aggs += [F.count(x[i]).alias(f"n_{i}"), F.sum(x[i]).alias(f"s_{i}"), F.sum(x[i] * x[i]).alias(f"q_{i}")]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    for i, j in pairs:
-        aggs += [
-            F.count(both(i, j, F.lit(1))).alias(f"n_{i}_{j}"),
-            F.sum(both(i, j, x[i])).alias(f"a_{i}_{j}"),
-            F.sum(both(i, j, x[j])).alias(f"b_{i}_{j}"),
-            F.sum(both(i, j, x[i] * x[i])).alias(f"aa_{i}_{j}"),
-            F.sum(both(i, j, x[j] * x[j])).alias(f"bb_{i}_{j}"),
-            F.sum(x[i] * x[j]).alias(f"ab_{i}_{j}"),
-        ]
-    stats = df.agg(*aggs)
-
-    def w(name):
-        return F.col(name).cast(wide)
-
-    def centred(n, s1, s2, s12):
-        # n * sum(xy) - sum(x) * sum(y): n^2 times the population covariance
-        return w(n) * w(s12) - w(s1) * w(s2)
-
-    def corr(cov, va, vb):
-        return F.when((va > 0) & (vb > 0), cov.cast("double") / F.sqrt(va.cast("double") * vb.cast("double")))
-
-    var = [centred(f"n_{i}", f"s_{i}", f"s_{i}", f"q_{i}") for i in range(len(cols))]
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            constant = ~((var[i] > 0) & (var[j] > 0))
-            if i == j:
-                value = corr(var[i], var[i], var[i])
-            else:
-                n = f"n_{lo}_{hi}"
-                value = corr(
-                    centred(n, f"a_{lo}_{hi}", f"b_{lo}_{hi}", f"ab_{lo}_{hi}"),
-                    centred(n, f"a_{lo}_{hi}", f"a_{lo}_{hi}", f"aa_{lo}_{hi}"),
-                    centred(n, f"b_{lo}_{hi}", f"b_{lo}_{hi}", f"bb_{lo}_{hi}"),
-                )
-            rows.append(
-                F.struct(
-                    F.lit(a).alias("col_a"),
-                    F.lit(b).alias("col_b"),
-                    F.when(constant, F.lit(None).cast("double")).otherwise(value).alias("corr"),
-                )
-            )
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
-def summarize(df: DataFrame, binary: Sequence[str], categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """Long summary: count, schema, binary ratios, category shares, numeric stats."""
-    spark = df.sparkSession
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    summarised = [c for c in list(binary) + list(categorical) + list(numeric) if c in types]
-    schema_rows = spark.createDataFrame(
-        [("schema", c, types[c], None) for c in summarised], SUMMARY_SCHEMA
-    )
-    count_row = df.agg(F.count("*").cast("double").alias("value")).select(
-        F.lit("count").alias("section"), F.lit("").alias("col_name"), F.lit("").alias("key"), "value"
-    )
-    parts = [count_row, schema_rows]
-    level_cols = [c for c in list(binary) + list(categorical) if c in types]
-    if level_cols:
-        counts = value_counts(df, level_cols)
-        bins = [c for c in binary if c in types]
-        if bins:
-            parts.append(
-                binary_ratios(counts.where(F.col("col_name").isin(bins))).select(
-                    F.lit("binary").alias("section"), "col_name", F.col("value").alias("key"), F.col("ratio").alias("value")
-                )
-            )
-        cats = [c for c in categorical if c in types]
-        if cats:
-            shares = counts.where(F.col("col_name").isin(cats)).withColumn(
-                "_rows", F.sum("count").over(Window.partitionBy("col_name"))
-            )
-            parts.append(
-                shares.select(
-                    F.lit("categorical").alias("section"),
-                    "col_name",
-                    F.coalesce(F.col("value"), F.lit("null")).alias("key"),
-                    (F.col("count") / F.col("_rows")).alias("value"),
-                )
-            )
-    nums = [c for c in numeric if c in types]
-    if nums:
-        stats = numeric_stats(df, nums)
-        parts.append(
-            stats.select(
-                "col_name",
-                F.explode(
-                    F.array(
-                        *[F.struct(F.lit(s).alias("key"), F.col(s).alias("value")) for s in ("mean", "stddev", "min", "max")]
-                    )
-                ).alias("kv"),
-            ).select(F.lit("numeric").alias("section"), "col_name", "kv.key", "kv.value")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def mock_from_summary(spark: SparkSession, summary_rows: Sequence, n: int, seed: int = 0) -> DataFrame:
-    """Mock table of ``n`` rows following a collected summary (rows of
-    section, col_name, key, value). Columns sorted by name, original types."""
-    schema = {r["col_name"]: r["key"] for r in summary_rows if r["section"] == "schema"}
-    binary = {r["col_name"]: (r["key"], r["value"]) for r in summary_rows if r["section"] == "binary"}
-    cats: dict[str, list] = {}
-    nums: dict[str, dict] = {}
-    for r in summary_rows:
-        if r["section"] == "categorical":
-            cats.setdefault(r["col_name"], []).append((r["key"], r["value"]))
-        elif r["section"] == "numeric":
-            nums.setdefault(r["col_name"], {})[r["key"]] = r["value"]
-    ids = spark.range(max(int(n), 0)).withColumnRenamed("id", "_id")
-    exprs = {}
-    for c, (larger, share) in binary.items():
-        u = uniform(seed + seed_from_name(c), "_id")
-        other = "false" if larger in ("true", "false") else "0"
-        exprs[c] = F.when(u < F.lit(share), F.lit(larger)).otherwise(F.lit(other)).cast(schema[c])
-    for c, levels in cats.items():
-        u = uniform(seed + seed_from_name(c), "_id")
-        expr, acc = None, 0.0
-        for key, share in sorted(levels, key=lambda kv: kv[0]):
-            acc += share
-            val = F.lit(None).cast("string") if key == "null" else F.lit(key)
-            expr = F.when(u < F.lit(acc), val) if expr is None else expr.when(u < F.lit(acc), val)
-        last = sorted(levels, key=lambda kv: kv[0])[-1][0]
-        expr = expr.otherwise(F.lit(None).cast("string") if last == "null" else F.lit(last))
-        exprs[c] = expr.cast(schema.get(c, "string"))
-    for c, st in nums.items():
-        z = normal(seed + seed_from_name(c), "_id")
-        sd = st.get("stddev") or 0.0
-        x = F.lit(st.get("mean") or 0.0) + F.lit(sd) * z
-        x = F.greatest(F.lit(st["min"]), F.least(F.lit(st["max"]), x))
-        exprs[c] = x.cast(schema.get(c, "double"))
-    cols = sorted(exprs)
-    return ids.select(*[exprs[c].alias(c) for c in cols])
-
-
-def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, corr) for every ordered pair, diagonal included; null when
-    either column is constant. One aggregation for all pairs."""
-    cols = list(cols)
-    aggs = [F.stddev_pop(F.col(c).cast("double")).alias(f"sd_{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    # covariance over the product of stddevs: corr without a division by zero
-    # for constant columns (those give null below).
-    aggs += [
-        F.try_divide(
-            F.covar_pop(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")),
-            F.stddev_pop(F.col(cols[i]).cast("double")) * F.stddev_pop(F.col(cols[j]).cast("double")),
-        ).alias(f"c_{i}_{j}")
-        for i, j in pairs
-    ]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            const = (F.col(f"sd_{i}") == 0) | (F.col(f"sd_{j}") == 0) | F.col(f"sd_{i}").isNull() | F.col(f"sd_{j}").isNull()
-            rows.append(
-                F.struct(
-                    F.lit(a).alias("col_a"),
-                    F.lit(b).alias("col_b"),
-                    F.when(const, F.lit(None).cast("double")).otherwise(F.col(f"c_{lo}_{hi}")).alias("corr"),
-                )
-            )
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

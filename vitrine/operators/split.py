@@ -47,7 +47,7 @@ def check_sizes(test_size: float, validation_size: float) -> None:
 def random_labels(df: DataFrame, key: str, test_size: float, validation_size: float, seed: int) -> DataFrame:
     """'test' if u < test_size, 'val' if u < test_size + validation_size, else 'train'."""
     check_sizes(test_size, validation_size)
-    u = uniform(seed, key)
+    u = uniform(f"{seed}:random split", key)
     label = F.when(u < F.lit(test_size), "test").when(u < F.lit(test_size + validation_size), "val").otherwise("train")
     return df.withColumn("split", label)
 
@@ -58,7 +58,7 @@ def stratified_labels(
     """Mark round(test_fraction * n) rows of each stratum as 'test' (lowest seeded
     uniforms, ties by key), the rest 'train'."""
     strata = list(strata)
-    d = df.withColumn("_u", uniform(seed, key)).withColumn("_b", F.floor(F.col("_u") * F.lit(buckets)).cast("long"))
+    d = df.withColumn("_u", uniform(f"{seed}:stratified split", key)).withColumn("_b", F.floor(F.col("_u") * F.lit(buckets)).cast("long"))
     counts = d.groupBy(*strata, "_b").agg(F.count("*").alias("_c"))
     upto = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumn("_cum", F.sum("_c").over(upto)).withColumn(

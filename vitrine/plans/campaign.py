@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import arg_max_name, row_sum, sigmoid
-from vitrine.functions.rand import normal, seed_from_name, uniform, uniform_sql
+from vitrine.functions.rand import normal, uniform, uniform_sql
 from vitrine.functions.text import STRIP_SQL
 from vitrine.operators import features as feat
 from vitrine.operators.hierarchy import ActionTree
@@ -148,7 +148,7 @@ def bernoulli_outcomes(spark: SparkSession, table_dir: str, seed: int = SEED) ->
 
 BERNOULLI_OUTCOMES_SQL = with_ctes(
     f"""SELECT customer_id, step, target,
-  CAST({uniform_sql(SEED, 'customer_id', 'step', 'target')} < probability AS INTEGER) AS outcome FROM lg""",
+  CAST({uniform_sql(f'{SEED}:outcome', 'customer_id', 'step', 'target')} < probability AS INTEGER) AS outcome FROM lg""",
     lg=SCORECARD_LOGITS_SQL,
 )
 
@@ -229,12 +229,12 @@ RANDOM_ACTIONS = sorted(ACTIONS)
 def random_action_assignment(spark: SparkSession, table_dir: str, seed: int = SEED) -> DataFrame:
     """One uniformly random action per live customer, a pure function of (seed, customer_id)."""
     live = live_profiles(spark, table_dir).select("customer_id")
-    return live.select("customer_id", feat.pick_uniform(RANDOM_ACTIONS, uniform(seed, "customer_id")).alias("action"))
+    return live.select("customer_id", feat.pick_uniform(RANDOM_ACTIONS, uniform(f"{seed}:random action", "customer_id")).alias("action"))
 
 
 RANDOM_ACTION_ASSIGNMENT_SQL = with_ctes(
     f"""SELECT customer_id, list_extract([{', '.join(f"'{a}'" for a in RANDOM_ACTIONS)}],
-       CAST(least(floor({uniform_sql(SEED, 'customer_id')} * {len(RANDOM_ACTIONS)}), {len(RANDOM_ACTIONS) - 1}) AS INTEGER) + 1)
+       CAST(least(floor({uniform_sql(f'{SEED}:random action', 'customer_id')} * {len(RANDOM_ACTIONS)}), {len(RANDOM_ACTIONS) - 1}) AS INTEGER) + 1)
        AS action FROM cur""",
     cur=CURRENT_PROFILES_SQL,
 )
@@ -251,12 +251,12 @@ def customer_generator(spark: SparkSession, table_dir: str, seed: int = SEED) ->
     ids = spark.range(int(stats["n"])).withColumnRenamed("id", "customer_key")
 
     def u(name):
-        return uniform(seed + seed_from_name(name), "customer_key")
+        return uniform(f"{seed}:generated {name}", "customer_key")
 
     cols = [
         F.col("customer_key"),
-        normal(seed + seed_from_name("age"), "customer_key").alias("age"),
-        normal(seed + seed_from_name("income"), "customer_key").alias("income"),
+        normal(f"{seed}:generated age", "customer_key").alias("age"),
+        normal(f"{seed}:generated income", "customer_key").alias("income"),
         (u("is_prime_member") < 0.5).cast("int").alias("is_prime_member"),
         feat.pick_uniform(feat.CUSTOMER_TYPES, u("customer_type")).alias("customer_type"),
         feat.pick_uniform(feat.REGIONS, u("region")).alias("region"),

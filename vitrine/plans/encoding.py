@@ -279,13 +279,13 @@ IMPRESSION_DEDUP_SQL = with_ctes(f"SELECT {', '.join(IMPRESSION_COLUMNS)} FROM f
 
 def sampled_training_read(spark: SparkSession, table_dir: str, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
     """Seeded row sample of first deliveries, a pure function of (seed, impression_id)."""
-    return firsts(spark, table_dir).where(uniform(seed, "impression_id") < F.lit(fraction)).select(
+    return firsts(spark, table_dir).where(uniform(f"{seed}:training sample", "impression_id") < F.lit(fraction)).select(
         "impression_id", "customer_id", "banner_id", "clicked"
     )
 
 
 SAMPLED_TRAINING_READ_SQL = with_ctes(
-    f"SELECT impression_id, customer_id, banner_id, clicked FROM f WHERE {uniform_sql(SEED, 'impression_id')} < 0.1",
+    f"SELECT impression_id, customer_id, banner_id, clicked FROM f WHERE {uniform_sql(f'{SEED}:training sample', 'impression_id')} < 0.1",
     f=FIRST_DELIVERIES_SQL,
 )
 

@@ -55,7 +55,7 @@ def random_split(spark: SparkSession, table_dir: str, test_size: float = TEST_SI
 
 RANDOM_SPLIT_SQL = with_ctes(
     f"""SELECT customer_id, CASE WHEN u < 0.2 THEN 'test' WHEN u < 0.2 + 0.1 THEN 'val' ELSE 'train' END AS split
-FROM (SELECT customer_id, {uniform_sql(SEED, 'customer_id')} AS u FROM cur)""",
+FROM (SELECT customer_id, {uniform_sql(f'{SEED}:random split', 'customer_id')} AS u FROM cur)""",
     cur=CURRENT_PROFILES_SQL,
 )
 
@@ -72,7 +72,7 @@ STRATIFIED_SPLIT_SQL = with_ctes(
     f"""SELECT impression_id, clicked,
   CASE WHEN row_number() OVER (PARTITION BY clicked ORDER BY u, impression_id)
             <= floor(0.2 * count(*) OVER (PARTITION BY clicked) + 0.5) THEN 'test' ELSE 'train' END AS split
-FROM (SELECT impression_id, clicked, {uniform_sql(SEED, 'impression_id')} AS u FROM f)""",
+FROM (SELECT impression_id, clicked, {uniform_sql(f'{SEED}:stratified split', 'impression_id')} AS u FROM f)""",
     f=FIRST_DELIVERIES_SQL,
 )
 

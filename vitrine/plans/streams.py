@@ -1,4 +1,7 @@
-"""Streaming jobs over the impression table's folder (files arrive there)."""
+"""Streaming jobs over the impression table's folder (files arrive there).
+
+A job called again with the same ``state_dir`` goes on where it stopped; without one each
+call starts anew."""
 
 from __future__ import annotations
 
@@ -17,9 +20,9 @@ from vitrine.streaming import impressions as feed
 PATTERN = "impressions.parquet"
 
 
-def stream_clean_impressions(spark: SparkSession, table_dir: str) -> DataFrame:
+def stream_clean_impressions(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """First deliveries cleaned as they arrive, appended to a table."""
-    root = run_dir(spark, "stream_clean")
+    root = state_dir or run_dir(spark, "stream_clean")
     return feed.clean_stream(spark, table_dir, os.path.join(root, "table"), os.path.join(root, "checkpoint"), PATTERN)
 
 
@@ -36,7 +39,7 @@ FROM f""",
 )
 
 
-def stream_growing_encoder(spark: SparkSession, table_dir: str) -> DataFrame:
+def stream_growing_encoder(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """Device types of arriving impressions encoded with a per-batch growing map,
     starting from the fitted category map."""
     state = _fitted(spark, table_dir).state
@@ -44,15 +47,15 @@ def stream_growing_encoder(spark: SparkSession, table_dir: str) -> DataFrame:
         (r["value"], int(r["id"]))
         for r in state.where((F.col("kind") == "category") & (F.col("col_name") == "device_type")).collect()
     ]
-    root = run_dir(spark, "stream_encoder")
+    root = state_dir or run_dir(spark, "stream_encoder")
     return feed.growing_encoder_stream(
         spark, table_dir, os.path.join(root, "out"), os.path.join(root, "checkpoint"), initial, "device_type", PATTERN
     )
 
 
-def stream_daily_partial_fit(spark: SparkSession, table_dir: str) -> DataFrame:
+def stream_daily_partial_fit(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """Logistic click model updated once per arrival day of the streamed impressions."""
     weights = stabilized_ipw(spark, table_dir).select("impression_id", "weight")
     return feed.partial_fit_stream(
-        spark, table_dir, run_dir(spark, "stream_partial_fit"), weights, click_features, CLICK_FEATURES, "clicked", PATTERN
+        spark, table_dir, state_dir or run_dir(spark, "stream_partial_fit"), weights, click_features, CLICK_FEATURES, "clicked", PATTERN
     )

@@ -49,7 +49,10 @@ IMPRESSION_SCHEMA = T.StructType(
 )
 
 def read_feed(spark: SparkSession, landing: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Stream of impression files in ``landing`` matching ``pattern`` (schema enforced)."""
+    """Stream of impression files in ``landing`` matching ``pattern`` (schema enforced).
+    If ``pattern`` names a folder in ``landing``, the Parquet files in it are streamed."""
+    if store.is_folder(spark, os.path.join(landing, pattern)):
+        landing, pattern = os.path.join(landing, pattern), "*.parquet"
     reader = spark.readStream.schema(IMPRESSION_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
@@ -109,7 +112,8 @@ def append_first_deliveries(
             # Only earlier rows in this batch's id range can match; the range is
             # pushed to the scan, where per-file min/max statistics skip the rest.
             earlier = (
-                spark.read.parquet(folder)
+                spark.read.schema("impression_id bigint, batch_id bigint")  # a first batch may have stopped halfway
+                .parquet(folder)
                 .where((F.col("batch_id") < batch_id) & F.col("impression_id").between(lo, hi))
                 .select("impression_id")
             )
