@@ -66,5 +66,6 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     spans = stored(found.select(key, "_text_key", F.explode("_spans").alias("_s")).select(key, "_text_key", "_s.*"), "spans")
     place = F.struct(F.col(key), F.col("_text_key"), F.col("start"))
     repeated = spans.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    repeated = stored(repeated, "repeated-spans")  # read back, so that the join below can split a very common span
     later = spans.join(repeated, "hash").where(place > F.col("first"))
     return without_pieces(docs, later.select(key, "_text_key", "start", "end"), key, text)
