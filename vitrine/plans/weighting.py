@@ -189,6 +189,30 @@ CROSS JOIN (SELECT count(*) AS n FROM f) t""",
 )
 
 
+def banner_ctr_by_position(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Raw and stabilised-weight click rate per banner, size and page position as shown;
+    a null position is a group of its own."""
+    places = {c: F.lower(strip_blanks(c)) for c in ("banner_size", "position")}
+    return impression_weights(spark, table_dir).withColumns(places).groupBy("banner_id", *places).agg(
+        F.count("*").alias("n"),
+        F.sum("clicked").cast("long").alias("clicks"),
+        (F.sum("clicked") / F.count("*")).alias("ctr"),
+        (F.sum(F.col("weight") * F.col("clicked")) / F.sum("weight")).alias("weighted_ctr"),
+    )
+
+
+BANNER_CTR_BY_POSITION_SQL = with_ctes(
+    """
+SELECT w.banner_id, lower(""" + STRIP_SQL.format(c="f.banner_size") + """) AS banner_size,
+  lower(""" + STRIP_SQL.format(c="f.position") + """) AS position,
+  count(*) AS n, CAST(sum(f.clicked) AS BIGINT) AS clicks, sum(f.clicked) / count(*) AS ctr,
+  sum(w.weight * f.clicked) / sum(w.weight) AS weighted_ctr
+FROM w JOIN f USING (impression_id) GROUP BY ALL""",
+    w=STABILIZED_IPW_SQL,
+    f=FIRST_DELIVERIES_SQL,
+)
+
+
 def quantile_clip_income(spark: SparkSession, table_dir: str) -> DataFrame:
     """Income limited to its exact 1st and 99th percentiles."""
     df = live_profiles(spark, table_dir).select("customer_id", "income")
