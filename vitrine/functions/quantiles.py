@@ -1,106 +1,39 @@
 """Exact quantiles with linear interpolation, computed without a global sort.
 
 ``percentile`` keeps every distinct value of a group in one aggregation
-buffer, which does not survive a large continuous column. Here an approximate
-pass (``percentile_approx``) brackets each wanted order statistic with a
-margin several times its rank error; only values inside the bracket are
-aggregated per distinct value and ranked exactly. Repeated values collapse
-before ranking, so a value held by a third of the rows costs one row.
-
-Result: ``q_{i}`` columns, one per requested level, per group. A bracket that
-missed its target (the approximation broke its bound) yields null, never a
-wrong number.
+buffer, which does not survive a large continuous column. Here values are
+counted per distinct value, so one held by a third of the rows costs one row,
+and ranked by ``running_totals``, which never orders a whole group in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.windows import running_totals
+from vitrine.session import checkpointed
+
 
-def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = 10000,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Linear-interpolated quantiles (DuckDB ``quantile_cont``) of non-null, non-NaN
     ``value_col`` per ``by`` group. Output columns: by..., n, q_0, q_1, ..."""
     by = list(by)
-    x = df.select(*by, F.col(value_col).cast("double").alias("_x")).where(
-        F.col("_x").isNotNull() & ~F.isnan("_x")
-    )
-    margin = 4.0 / accuracy
-    lo_levels = [max(0.0, q - margin) for q in probs]
-    hi_levels = [min(1.0, q + margin) for q in probs]
-    stats = x.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("_x", lo_levels + hi_levels, accuracy).alias("_br"),
-    )
-    k = len(probs)
-    # Small groups (margin under two ranks) take every value as a candidate.
-    small = F.col("n") * F.lit(margin) < F.lit(2.0)
-    inf = F.lit(float("inf"))
-    stats = stats.select(
-        *by,
-        "n",
-        *[F.when(small, -inf).otherwise(F.col("_br")[i]).alias(f"_lo{i}") for i in range(k)],
-        *[F.when(small, inf).otherwise(F.col("_br")[k + i]).alias(f"_hi{i}") for i in range(k)],
-    )
-    joined = x.join(stats, by, "inner") if by else x.crossJoin(stats)
-    # Values below each bracket are only counted.
-    below = joined.groupBy(*by).agg(
-        *[F.sum(F.when(F.col("_x") < F.col(f"_lo{i}"), 1).otherwise(0)).alias(f"_below{i}") for i in range(k)]
-    )
-    # Values inside each bracket are kept per distinct value.
-    cands = joined.select(
-        *by,
-        F.explode(
-            F.array(
-                *[
-                    F.when(
-                        (F.col("_x") >= F.col(f"_lo{i}")) & (F.col("_x") <= F.col(f"_hi{i}")),
-                        F.struct(F.lit(i).alias("j"), F.col("_x").alias("x")),
-                    )
-                    for i in range(k)
-                ]
-            )
-        ).alias("_c"),
-    ).where(F.col("_c").isNotNull())
-    cands = cands.select(*by, F.col("_c.j").alias("j"), F.col("_c.x").alias("x")).groupBy(*by, "j", "x").agg(
-        F.count("*").alias("cnt")
-    )
-    w = Window.partitionBy(*by, "j").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    cands = cands.withColumn("_before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-    info = stats.join(below, by, "inner") if by else stats.crossJoin(below)
-    probs_df_cols = []
-    for i, q in enumerate(probs):
-        h = (F.col("n") - 1) * F.lit(float(q))
-        probs_df_cols.append(
-            F.struct(
-                F.lit(i).alias("j"),
-                h.alias("h"),
-                F.floor(h).cast("long").alias("k1"),
-                F.ceil(h).cast("long").alias("k2"),
-                F.col(f"_below{i}").alias("below"),
-            )
-        )
-    targets = info.select(*by, "n", F.explode(F.array(*probs_df_cols)).alias("_t")).select(
-        *by, "n", "_t.*"
-    )
-    t = targets.join(cands, by + ["j"], "left").withColumn("_start", F.col("below") + F.col("_before"))
-    hit1 = (F.col("k1") >= F.col("_start")) & (F.col("k1") < F.col("_start") + F.col("cnt"))
-    hit2 = (F.col("k2") >= F.col("_start")) & (F.col("k2") < F.col("_start") + F.col("cnt"))
-    picked = t.groupBy(*by, "n", "j", "h", "k1").agg(
-        F.max(F.when(hit1, F.col("x"))).alias("x1"), F.max(F.when(hit2, F.col("x"))).alias("x2")
-    )
-    picked = picked.withColumn(
-        "q", F.col("x1") + (F.col("h") - F.col("k1")) * (F.col("x2") - F.col("x1"))
-    )
-    wide = picked.groupBy(*by, "n").agg(
-        *[F.max(F.when(F.col("j") == i, F.col("q"))).alias(f"q_{i}") for i in range(k)]
+    values = df.select(*by, F.col(value_col).cast("double").alias("_x")).where("_x IS NOT NULL AND NOT isnan(_x)")
+    counts = checkpointed(values.groupBy(*by, "_x").agg(F.count("*").alias("_cnt")))
+    sizes = counts.groupBy(*by).agg(F.sum("_cnt").alias("n"))
+    ranked = running_totals(counts, by, "_x", ["_cnt"], descending=False)
+    ranked = ranked.join(sizes, by) if by else ranked.crossJoin(sizes)
+    places = [(F.col("n") - 1) * F.lit(float(q)) for q in probs]
+
+    def at(rank):
+        """The value at a 0-based rank: its copies cover the ranks just below their running total."""
+        return F.max(F.when((rank >= F.col("cum__cnt") - F.col("_cnt")) & (rank < F.col("cum__cnt")), F.col("_x")))
+
+    found = ranked.groupBy(*by, "n").agg(
+        *[at(F.floor(h)).alias(f"_lo{i}") for i, h in enumerate(places)], *[at(F.ceil(h)).alias(f"_hi{i}") for i, h in enumerate(places)]
     )
-    return wide
+    between = [F.col(f"_lo{i}") + (h - F.floor(h)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i, h in enumerate(places)]
+    return found.select(*by, "n", *[q.alias(f"q_{i}") for i, q in enumerate(between)])

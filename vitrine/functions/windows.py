@@ -8,6 +8,9 @@ rows are dropped map-side.
 sending a whole group through one task: rows are cut into value ranges by
 approximate quantile edges, each range is summed by its own window partition,
 and the small table of range totals supplies the offsets.
+
+``numbered`` gives every row its place along an order of any columns, also
+without gathering rows in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpointed
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (give a total order for determinism)."""
@@ -30,16 +35,18 @@ def running_totals(
     order_col: str,
     sum_cols: Sequence[str],
     descending: bool = True,
-    ranges: int = 64,
+    ranges: int | None = None,
     accuracy: int = 10000,
 ) -> DataFrame:
     """Add ``cum_{c}``: the sum of ``c`` over rows of the same ``by`` group whose
     ``order_col`` comes at or before this row's value (ties enter together).
 
     ``descending=True`` accumulates from the largest value down, as needed for
-    "rows with score >= t".
+    "rows with score >= t". The number of ``ranges`` follows the session's shuffle
+    partitions, which are set to fit the data.
     """
     by = list(by)
+    ranges = ranges or max(2, min(accuracy // 10, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     key = (-F.col(order_col)) if descending else F.col(order_col)
     data = df.withColumn("_key", key.cast("double"))
     levels = [i / ranges for i in range(1, ranges)]
@@ -61,3 +68,18 @@ def running_totals(
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_in_{c}"))
     return out.drop("_key", "_range", *[f"_in_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` with ``name`` (bigint), each row's 0-based place along ``order``.
+
+    Spark sorts by ranges; the sorted rows are checkpointed with their place in their
+    partition, and the few partition sizes supply the offsets."""
+    row_bits = 33  # of monotonically_increasing_id; the partition's number is above them
+    placed = checkpointed(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", row_bits)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    within = F.col("_place").bitwiseAND((1 << row_bits) - 1)
+    return placed.join(F.broadcast(offsets), part == F.col("_part")).select(*df.columns, (F.col("_offset") + within).alias(name))

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.session import small_or_shuffled
+
 UNKNOWN = "Other/Unknown"
 
 
@@ -270,20 +272,41 @@ def stateless_cleaning(
     out = impute(out, impute_numeric, impute_categorical)
     out = merge_categories(out, merges or {})
     if cap:
-        rare = _thresholded(out, cap)
-        out = cap_levels(out, rare, list(cap))
+        out = cap_to_frequent(out, cap)
     if cleanup:
-        rare = _thresholded(out, cleanup)
-        out = drop_rare_rows(out, rare, list(cleanup))
+        out = keep_frequent_rows(out, cleanup)
     return out
 
 
-def _thresholded(df: DataFrame, spec: Mapping[str, Column | float]) -> DataFrame:
-    n = df.agg(F.count("*").alias("_n"))
-    counts = level_counts(df, list(spec)).crossJoin(n)
-    cond = None
-    for c, t in spec.items():
-        t = t if isinstance(t, Column) else F.lit(t)
-        term = (F.col("col_name") == F.lit(c)) & (F.col("count") < t)
-        cond = term if cond is None else cond | term
-    return counts.where(cond).select("col_name", "value")
+def _with_frequent(df: DataFrame, thresholds: Mapping[str, Column | float]) -> DataFrame:
+    """``df`` with ``_often_{c}`` per column: true where its value occurs at least as often
+    as its threshold. Frequent levels are few where rare ones can be as many as rows, so
+    it is the frequent ones that are joined."""
+    counts = level_counts(df, list(thresholds)).crossJoin(df.agg(F.count("*").alias("_n")))
+    enough = F.lit(False)
+    for c, t in thresholds.items():
+        enough = enough | ((F.col("col_name") == c) & (F.col("count") >= (t if isinstance(t, Column) else F.lit(t))))
+    frequent = small_or_shuffled(counts.where(enough).select("col_name", "value"))
+    out = df
+    for c in thresholds:
+        levels = frequent.where(F.col("col_name") == c).select(F.col("value").alias("_value"), F.lit(True).alias(f"_often_{c}"))
+        out = out.join(levels, F.col(c).cast("string") == F.col("_value"), "left").drop("_value")
+    return out
+
+
+def cap_to_frequent(df: DataFrame, thresholds: Mapping[str, Column | float], replacement: str = UNKNOWN) -> DataFrame:
+    """Replaces levels with fewer rows than their column's threshold (a number or a Column
+    over ``_n``, the row count) by ``replacement``; nulls stay."""
+    thresholds = {c: thresholds[c] for c in present(df, list(thresholds))}
+    capped = {c: F.when(F.col(c).isNull() | F.col(f"_often_{c}"), F.col(c)).otherwise(replacement) for c in thresholds}
+    return _with_frequent(df, thresholds).withColumns(capped).select(*df.columns)
+
+
+def keep_frequent_rows(df: DataFrame, thresholds: Mapping[str, Column | float]) -> DataFrame:
+    """Drops rows whose value has fewer rows than the threshold in any of the columns; null
+    values are kept. Thresholds as in ``cap_to_frequent``."""
+    thresholds = {c: thresholds[c] for c in present(df, list(thresholds))}
+    out = _with_frequent(df, thresholds)
+    for c in thresholds:
+        out = out.where(F.col(c).isNull() | F.col(f"_often_{c}"))
+    return out.select(*df.columns)

@@ -20,7 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.windows import numbered
 from vitrine.operators.clean import unpivot_text
+from vitrine.session import checkpointed
 from vitrine.sources.tables import collect_bounded
 
 STATE_SCHEMA = "col_name string, kind string, value string, id int, next_id int, mean double, stddev double"
@@ -108,11 +110,15 @@ class ScaleEncoder:
         state = self._require_state()
         fresh = new_categories(df, state, self.categorical)
         if self.strict:
-            bad = fresh.where(F.col("col_name").isin(self.strict)).orderBy("col_name", "value").limit(100).collect()
-            if bad:
-                col = bad[0]["col_name"]
-                vals = [r["value"] for r in bad if r["col_name"] == col]
-                raise ValueError(f"Found unexpected new categories in 'strict' column '{col}': {vals}")
+            refused = fresh.where(F.col("col_name").isin(self.strict))
+            numbers = {r["col_name"]: r["count"] for r in refused.groupBy("col_name").count().orderBy("col_name").collect()}
+            if numbers:
+                shown = refused.orderBy("col_name", "value").limit(100).collect()
+                listed = []
+                for c, n in numbers.items():
+                    values = [r["value"] for r in shown if r["col_name"] == c]
+                    listed.append(f"'{c}': {values}" + (f" and {n - len(values)} more" if n > len(values) else ""))
+                raise ValueError(f"Found unexpected new categories in 'strict' column {'; '.join(listed)}")
         cats = state.where(F.col("kind") == "category")
         nxt = cats.groupBy("col_name").agg(F.max("next_id").alias("_next"))
         w = Window.partitionBy("col_name").orderBy("value")
@@ -182,14 +188,13 @@ def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(col_name, value, idx, count): values by descending count, ties by string;
     plus a null row per column whose idx (= number of distinct values) also
     stands for any unseen value; its count is the number of null rows."""
-    long = unpivot_text(df, cols)
-    counts = long.groupBy("col_name", "value").agg(F.count("*").alias("count"))
-    w = Window.partitionBy("col_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    known = counts.where(F.col("value").isNotNull()).select(
-        "col_name", "value", (F.row_number().over(w) - 1).cast("int").alias("idx"), "count"
+    counts = checkpointed(unpivot_text(df, cols).groupBy("col_name", "value").agg(F.count("*").alias("count")))
+    placed = numbered(counts.where(F.col("value").isNotNull()), [F.col("col_name"), F.col("count").desc(), F.col("value")], "_at")
+    sizes = placed.groupBy("col_name").agg(F.min("_at").alias("_first"), F.count("*").cast("int").alias("idx"))
+    known = placed.join(F.broadcast(sizes.drop("idx")), "col_name").select(
+        "col_name", "value", (F.col("_at") - F.col("_first")).cast("int").alias("idx"), "count"
     )
-    sizes = known.groupBy("col_name").agg(F.count("*").cast("int").alias("idx"))
-    nulls = long.groupBy("col_name").agg(F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("long").alias("count"))
+    nulls = counts.groupBy("col_name").agg(F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("count"))
     null_rows = nulls.join(sizes, "col_name", "left").select(
         "col_name", F.lit(None).cast("string").alias("value"), F.coalesce("idx", F.lit(0)).cast("int").alias("idx"), "count"
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -216,15 +217,15 @@ def daily_gradient_steps(
     """theta <- theta - lr * sum(w * (sigmoid(x.theta) - y) * x) / n_d for each day
     in ascending order, starting from zero.
 
-    Rows are written once, partitioned by day, so each step reads one
-    partition. theta after each day is stored as ``work_dir/theta/day=D.json``;
-    a rerun on the same ``work_dir`` resumes after the last stored day."""
-    data_path = os.path.join(work_dir, "rows")
-    if not store.exists(spark, os.path.join(data_path, "_SUCCESS")):
-        rows.select(F.col(day_col).cast("string").alias("day"), *features, label, weight).write.mode(
-            "overwrite"
-        ).partitionBy("day").parquet(data_path)
-    data = spark.read.parquet(data_path)
-    days = sorted(r["day"] for r in data.select("day").distinct().collect())
-    history = gradient_days(spark, data, days, features, label, weight, os.path.join(work_dir, "theta"), learning_rate)
-    return history_frame(spark, history)
+    theta after each day is stored as ``work_dir/theta/day=D.json``; a rerun on the same
+    ``work_dir`` continues with the first day that has none, and leaves the days before it
+    as they are. The rows of the open days are written partitioned by day, so each step
+    reads one partition."""
+    theta_dir = os.path.join(work_dir, "theta")
+    done = [n[4:-5] for n in store.list_names(spark, theta_dir) if n.startswith("day=") and n.endswith(".json")]
+    fresh = rows.select(F.col(day_col).cast("string").alias("day"), *features, label, weight)
+    data_path = os.path.join(work_dir, f"rows-{uuid.uuid4().hex[:8]}")
+    fresh.where(F.col("day") > max(done, default="")).write.partitionBy("day").parquet(data_path)
+    data = spark.read.schema(fresh.schema).parquet(data_path)
+    days = sorted([*done, *(r["day"] for r in data.select("day").distinct().collect())])
+    return history_frame(spark, gradient_days(spark, data, days, features, label, weight, theta_dir, learning_rate))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import clip
 from vitrine.functions.quantiles import exact_quantiles
+from vitrine.session import small_or_shuffled
 
 
 def stratum_shares(df: DataFrame, stratum: str, treatment: str) -> DataFrame:
@@ -92,7 +93,7 @@ def clip_to_quantiles(
         for i, lv in enumerate(levels):
             names[lv] = f"_q{i}"
             q = q.withColumnRenamed(f"q_{i}", f"_q{i}")
-        out = df.join(q, by, "left") if by else df.crossJoin(q)
+        out = df.join(small_or_shuffled(q), by, "left") if by else df.crossJoin(q)
         if 0.0 < lower < 1.0:
             lo_col = F.col(names[lower])
         if 0.0 < upper < 1.0:

@@ -12,7 +12,7 @@ from vitrine.functions.rand import uniform, uniform_sql
 from vitrine.operators import encode
 from vitrine.plans.base import CUTOFF_SQL, SEED, cutoff_ts, firsts, table
 from vitrine.session import run_dir
-from vitrine.sources import export, inputs
+from vitrine.sources import export, inputs, store
 from vitrine.sources.inputs import FIRST_DELIVERIES_SQL, IMPRESSION_COLUMNS, PROFILE_COLUMNS, with_ctes
 
 NUMERIC = ["customer_age"]
@@ -69,7 +69,9 @@ def scale_encode_transform(spark: SparkSession, table_dir: str) -> DataFrame:
     extendable maps; the grown state is saved as a new version first."""
     enc = _fitted(spark, table_dir)
     root = run_dir(spark, "scale_encode")
-    enc.save(os.path.join(root, "state", "v=0"))
+    fitted = os.path.join(root, "state", "v=0")
+    enc.save(fitted)
+    enc.state = spark.read.schema(encode.STATE_SCHEMA).parquet(fitted)
     later = _later_rows(spark, table_dir)
     grown = enc.extended_state(later)
     grown.write.mode("overwrite").parquet(os.path.join(root, "state", "v=1"))
@@ -300,15 +302,21 @@ def upsert_profiles(current: DataFrame, changes: DataFrame) -> DataFrame:
     return inputs.latest_profiles(both)
 
 
-def current_customer_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Apply the change rows to the stored current table (here starting empty),
-    store the new version and return the live customers."""
-    changes = table(spark, table_dir, "customer_profiles")
-    store = os.path.join(run_dir(spark, "current_profiles"), "current")
-    empty = spark.createDataFrame([], changes.select(*PROFILE_STATE_COLUMNS).schema)
-    merged = upsert_profiles(empty, changes)
-    merged.write.mode("overwrite").parquet(os.path.join(store, "v=1"))
-    stored = spark.read.parquet(os.path.join(store, "v=1"))
+def current_customer_profiles(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the change rows into the current table stored in ``state_dir`` (by default a
+    new one), store the result as its next version and return the live customers. An
+    interrupted version is skipped by the next run."""
+    changes = table(spark, table_dir, "customer_profiles").select(*PROFILE_STATE_COLUMNS)
+    state_dir = state_dir or run_dir(spark, "current_profiles")
+    versions = [int(name[2:]) for name in store.list_names(spark, state_dir) if name.startswith("v=")]
+    whole = [v for v in versions if store.exists(spark, os.path.join(state_dir, f"v={v}", "_SUCCESS"))]
+    if whole:
+        changes = upsert_profiles(spark.read.schema(changes.schema).parquet(os.path.join(state_dir, f"v={max(whole)}")), changes)
+    else:
+        changes = inputs.latest_profiles(changes)
+    path = os.path.join(state_dir, f"v={max(versions, default=0) + 1}")
+    changes.write.parquet(path)
+    stored = spark.read.schema(changes.schema).parquet(path)
     return stored.where(~F.coalesce(F.col("is_deleted"), F.lit(False))).select(*PROFILE_COLUMNS)
 
 

@@ -259,11 +259,12 @@ def click_features(df: DataFrame) -> DataFrame:
     )
 
 
-def incremental_logistic_update(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One weighted gradient step per UTC event day, from zero, theta stored per day."""
+def incremental_logistic_update(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One weighted gradient step per UTC event day, from zero, theta stored per day; a run
+    with the ``state_dir`` of an earlier one continues after its last day."""
     rows = click_features(impression_weights(spark, table_dir)).withColumn("_day", utc_day("event_ts"))
     return models.daily_gradient_steps(
-        spark, rows, "_day", CLICK_FEATURES, "clicked", "weight", run_dir(spark, "incremental_logistic")
+        spark, rows, "_day", CLICK_FEATURES, "clicked", "weight", state_dir or run_dir(spark, "incremental_logistic")
     )
 
 

@@ -10,6 +10,7 @@ from vitrine.functions.text import STRIP_SQL, canonical_level, strip_blanks
 from vitrine.operators import weights
 from vitrine.operators.features import CUSTOMER_TYPES
 from vitrine.plans.base import firsts, live_profiles, steps
+from vitrine.session import checkpointed
 from vitrine.sources.inputs import (
     ACTIONS,
     CURRENT_PROFILES_SQL,
@@ -106,7 +107,7 @@ def truncated_ipw_matrix(spark: SparkSession, table_dir: str, lower: float = 0.0
     raw = F.when(F.col("p_adjusted").isNull(), F.lit(None).cast("double")).otherwise(
         F.lit(1.0) / F.greatest(F.lit(1e-6), F.least(F.lit(1e6), F.col("p_adjusted") / F.col("_m")))
     )
-    raw_df = p.select("customer_id", "step", "action", raw.alias("raw"))
+    raw_df = checkpointed(p.select("customer_id", "step", "action", raw.alias("raw")))
     return weights.clip_to_quantiles(raw_df, "raw", "weight", lower, upper, ["action"]).select(
         "customer_id", "step", "action", "weight"
     )
@@ -141,7 +142,7 @@ def observed_weights(spark: SparkSession, table_dir: str, lower: float = 0.01, u
     raw = F.when(F.col("p_adjusted").isNull() | (F.col("p_adjusted") == 0), F.lit(1e6)).otherwise(
         F.col("_m") / F.col("p_adjusted")
     )
-    raw_df = rows.select("customer_id", "step", "action", raw.alias("raw"))
+    raw_df = checkpointed(rows.select("customer_id", "step", "action", raw.alias("raw")))
     return weights.clip_to_quantiles(raw_df, "raw", "weight", lower, upper).select("customer_id", "step", "action", "weight")
 
 

@@ -7,7 +7,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vitrine") -> SparkSession:
@@ -57,3 +58,10 @@ def checkpointed(df):
     executor loss), making sure the folder is configured first."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def small_or_shuffled(df: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """``df``, checkpointed, with a broadcast hint only if it has at most ``most_rows`` rows;
+    a larger one is joined by shuffle."""
+    kept = checkpointed(df)
+    return F.broadcast(kept) if kept.limit(most_rows + 1).count() <= most_rows else kept
