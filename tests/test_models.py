@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from tests.oracle import duck
 from vitrine.operators import embed, metrics, models, split
-from vitrine.plans import embeddings, learning, profiling, weighting
+from vitrine.plans import embeddings, learning, policies, profiling, weighting
 from vitrine.sources.inputs import EVALUATION_SET_SQL, FIRST_DELIVERIES_SQL, PRODUCTS, PURCHASE_COLUMNS, with_ctes
 
 FEATURES = learning.CLICK_FEATURES
@@ -274,3 +274,13 @@ def test_mock_from_summary_is_repeatable_and_typed(spark, mid_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     n = int(next(r["value"] for r in profiling.profile_summary(spark, mid_dir).collect() if r["section"] == "count"))
     assert a.count() == n
+
+
+def test_doubly_robust_value_agrees_with_the_weighted_one(spark, mid_dir):
+    robust = {r["policy"]: r for r in policies.doubly_robust_value(spark, mid_dir).collect()}
+    weighted = {r["policy"]: r for r in policies.off_policy_value(spark, mid_dir).collect()}
+    assert set(robust) == {"optimal_scorecard", "uniform_random"}
+    for name, row in robust.items():
+        assert row["n"] == weighted[name]["n"]
+        assert abs(row["value"] - weighted[name]["normalised_value"]) < 4 * row["standard_error"]
+        assert abs(row["value"] - row["direct_value"] - row["correction"]) < 1e-9

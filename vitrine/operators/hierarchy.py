@@ -130,6 +130,10 @@ class ActionTree:
         """Actionable nodes that have ``node`` as ancestor-or-self."""
         return sorted(a for a in self.actionable if node in self.ancestors.get(a, set()))
 
+    def active_nodes(self, action: str) -> set[str]:
+        """The node columns that are 1 for ``action``."""
+        return {n for n in self.node_columns if action in self.descendants(n)}
+
     def indicator(self, action: Column, node: str) -> Column:
         members = self.descendants(node)
         if not members:

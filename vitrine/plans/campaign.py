@@ -3,12 +3,15 @@ static policies (optimal under the scorecard, uniform random)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import arg_max_name, row_sum, sigmoid
 from vitrine.functions.rand import normal, uniform, uniform_sql
 from vitrine.functions.text import STRIP_SQL
+from vitrine.functions.windows import first_per_key
 from vitrine.operators import features as feat
 from vitrine.operators.hierarchy import ActionTree
 from vitrine.plans.base import SEED, live_profiles, steps, table
@@ -158,7 +161,7 @@ def _values(spark, table_dir, tree: str, kind: str) -> dict[str, float]:
     return {r["node"]: float(r["value"]) for r in collect_bounded(v.select("node", "value").distinct(), 100_000, "hierarchy_values")}
 
 
-def _product_rewards(spark, table_dir) -> dict[str, float]:
+def product_rewards(spark, table_dir) -> dict[str, float]:
     """Reward per purchased_* column, matched on the lower-cased product node name."""
     rewards = {k.lower(): v for k, v in _values(spark, table_dir, "product", "reward").items()}
     return {f"purchased_{p}": rewards.get(p, 0.0) for p in PRODUCTS}
@@ -166,7 +169,7 @@ def _product_rewards(spark, table_dir) -> dict[str, float]:
 
 def step_rewards(spark: SparkSession, table_dir: str) -> DataFrame:
     """Units bought times product reward, minus the action's cost once."""
-    rewards = _product_rewards(spark, table_dir)
+    rewards = product_rewards(spark, table_dir)
     costs = table(spark, table_dir, "hierarchy_values").where((F.col("tree") == "action") & (F.col("kind") == "cost"))
     costs = costs.select(F.col("node").alias("action"), F.col("value").alias("_cost")).dropDuplicates(["action"])
     s = steps(spark, table_dir).join(costs, "action", "left")
@@ -266,33 +269,52 @@ def customer_generator(spark: SparkSession, table_dir: str, seed: int = SEED) ->
     return ids.select(*cols)
 
 
+def expected_rewards(tree: ActionTree, logits: Callable[[str], Mapping[str, Column]], rewards: Mapping[str, float]) -> dict[str, Column]:
+    """Per action, the expected reward of taking it on a row that has the customer features:
+    purchase probability times reward, summed over products, minus the action's cost once.
+    ``logits(action)`` gives the purchase logit of each product under the action."""
+    return {
+        a: row_sum([sigmoid(x) * F.lit(rewards.get(p, 0.0)) for p, x in logits(a).items()], null_as_zero=False) - F.lit(tree.costs.get(a, 0.0))
+        for a in ACTIONS
+    }
+
+
+def eligible_rewards(expected: Mapping[str, Column]) -> Column:
+    """The eligible actions of a step row as an array of (``loss``, ``action``), where ``loss``
+    is minus the expected reward: the smallest element is the best action, the
+    alphabetically first on ties."""
+    cells = [F.when(F.col(e) == 1, F.struct((-expected[a]).alias("loss"), F.lit(a).alias("action"))) for a, e in zip(ACTIONS, ELIGIBILITY_COLUMNS, strict=True)]
+    return F.array_compact(F.array(*cells))
+
+
+def scorecard_rewards(spark: SparkSession, table_dir: str, tree: ActionTree) -> dict[str, Column]:
+    """``expected_rewards`` under the scorecard."""
+    card = scorecard(spark, table_dir, tree)
+
+    def logits(action: str) -> dict[str, Column]:
+        active = tree.active_nodes(action)
+        return {t: card.logit(t, lambda node: F.lit(int(node in active))) for t in card.targets}
+
+    return expected_rewards(tree, logits, _values(spark, table_dir, "product", "reward"))
+
+
+def featured_steps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Step rows with customer features and eligibility."""
+    rows = steps(spark, table_dir).select("customer_id", "step", "action", *ELIGIBILITY_COLUMNS)
+    return feat.attach_features(rows, feat.customer_features(live_profiles(spark, table_dir)))
+
+
+def latest_steps(rows: DataFrame) -> DataFrame:
+    """Each customer's latest step row."""
+    return first_per_key(rows, ["customer_id"], [F.col("step").desc()])
+
+
 def optimal_action_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
     """At each customer's latest step, the eligible action with the highest
     expected reward under the scorecard (ties: alphabetically first)."""
     tree = action_tree(spark, table_dir)
-    card = scorecard(spark, table_dir, tree)
-    rewards = _values(spark, table_dir, "product", "reward")
-    sf = step_features(spark, table_dir, tree).join(
-        steps(spark, table_dir).select("customer_id", "step", *ELIGIBILITY_COLUMNS), ["customer_id", "step"]
-    )
-    latest = sf.withColumn("_rn", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("step").desc())))
-    latest = latest.where(F.col("_rn") == 1).drop("_rn")
-    options = F.array(
-        *[F.when(F.col(f"eligibility_{a.lower()}") == 1, F.lit(a)) for a in ACTIONS]
-    )
-    cand = latest.select("*", F.explode(options).alias("candidate")).where(F.col("candidate").isNotNull())
-
-    def ind(node):
-        return tree.indicator(F.col("candidate"), node)
-
-    expected = row_sum(
-        [sigmoid(card.logit(t, ind)) * F.lit(rewards.get(t, 0.0)) for t in card.targets], null_as_zero=False
+    options = eligible_rewards(scorecard_rewards(spark, table_dir, tree))
+    best = latest_steps(featured_steps(spark, table_dir)).select("customer_id", "step", F.array_min(options).alias("_best"))
+    return best.where("_best IS NOT NULL").select(
+        "customer_id", "step", F.col("_best.action").alias("best_action"), (-F.col("_best.loss")).alias("expected_reward")
     )
-    cost = F.coalesce(
-        F.element_at(F.create_map(*[x for a, c in tree.costs.items() for x in (F.lit(a), F.lit(c))]), F.col("candidate")),
-        F.lit(0.0),
-    ) if tree.costs else F.lit(0.0)
-    scored = cand.select("customer_id", "step", "candidate", (expected - cost).alias("expected_reward"))
-    w = Window.partitionBy("customer_id").orderBy(F.col("expected_reward").desc(), F.col("candidate").asc())
-    best = scored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return best.select("customer_id", "step", F.col("candidate").alias("best_action"), "expected_reward")

@@ -6,21 +6,21 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import clip, log_loss_term, row_sum, sigmoid, utc_day
 from vitrine.functions.text import canonical_level, strip_blanks
 from vitrine.operators import embed, metrics, models, split
 from vitrine.operators.features import CUSTOMER_FEATURES, CUSTOMER_TYPES, REGIONS, interaction_name
-from vitrine.plans.base import SCORED_VERSION, SEED, evaluation, firsts, live_profiles, steps, table
-from vitrine.plans.campaign import step_features
+from vitrine.operators.hierarchy import ActionTree
+from vitrine.plans.base import SCORED_VERSION, SEED, evaluation, firsts, live_profiles, steps
+from vitrine.plans.campaign import eligible_rewards, expected_rewards, featured_steps, latest_steps, product_rewards, step_features
 from vitrine.plans.hierarchies import action_tree
 from vitrine.plans.splits import TEST_DAYS, VAL_DAYS
 from vitrine.plans.weighting import impression_weights, observed_weights
 from vitrine.session import checkpointed, run_dir
-from vitrine.sources.inputs import ACTIONS, ELIGIBILITY_COLUMNS, PRODUCTS, PURCHASE_COLUMNS
-from vitrine.sources.tables import collect_bounded
+from vitrine.sources.inputs import ACTIONS, PRODUCTS, PURCHASE_COLUMNS
 
 # ---------------------------------------------------------------- propensities
 
@@ -152,45 +152,27 @@ def coefficient_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return _coefficient_rows(spark, coefs)
 
 
-def _product_rewards(spark, table_dir) -> dict[str, float]:
-    v = table(spark, table_dir, "hierarchy_values").where((F.col("tree") == "product") & (F.col("kind") == "reward"))
-    rows = collect_bounded(v.select("node", "value").distinct(), 100_000, "hierarchy_values")
-    by_name = {r["node"].lower(): float(r["value"]) for r in rows}
-    return {p: by_name.get(p, 0.0) for p in PRODUCTS}
+def logit_under(coefs: dict[str, float], active: set[str]) -> Column:
+    """The purchase logit of a row with the customer features if the nodes in ``active``
+    were on: their terms and interactions fold into one intercept and one slope a feature."""
+    slopes = {f: coefs[f] + sum(coefs[interaction_name(n, f)] for n in active) for f in CUSTOMER_FEATURES}
+    return models.linear_logit({"intercept": coefs["intercept"] + sum(coefs[n] for n in active), **slopes})
+
+
+def modelled_rewards(spark: SparkSession, table_dir: str, tree: ActionTree) -> dict[str, Column]:
+    """Per action, its expected reward under the purchase models; see ``expected_rewards``."""
+    coefs, _ = fit_outcome_models(spark, table_dir, tree=tree)
+    rewards = {column.removeprefix("purchased_"): r for column, r in product_rewards(spark, table_dir).items()}
+    return expected_rewards(tree, lambda action: {p: logit_under(coefs[p], tree.active_nodes(action)) for p in PRODUCTS}, rewards)
 
 
 def action_value_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Expected reward of every eligible action at each customer's latest step."""
     tree = action_tree(spark, table_dir)
-    coefs, design = fit_outcome_models(spark, table_dir, tree=tree)
-    rewards = _product_rewards(spark, table_dir)
-    sf = step_features(spark, table_dir, tree).join(
-        steps(spark, table_dir).select("customer_id", "step", *ELIGIBILITY_COLUMNS), ["customer_id", "step"]
-    )
-    latest = sf.withColumn("_rn", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("step").desc())))
-    latest = latest.where("_rn = 1").drop("_rn")
-    options = F.array(*[F.when(F.col(f"eligibility_{a.lower()}") == 1, F.lit(a)) for a in ACTIONS])
-    cand = latest.select("*", F.explode(options).alias("candidate")).where(F.col("candidate").isNotNull())
-    inds = {n: tree.indicator(F.col("candidate"), n).cast("double") for n in tree.node_columns}
-    cand = cand.select("customer_id", "candidate", *CUSTOMER_FEATURES, *[e.alias(f"_h_{n}") for n, e in inds.items()])
-
-    def value(name):
-        if name in inds:
-            return F.col(f"_h_{name}")
-        for n in tree.node_columns:
-            for f in CUSTOMER_FEATURES:
-                if name == interaction_name(n, f):
-                    return F.col(f"_h_{n}") * F.col(f)
-        return F.col(name)
-
-    expected = row_sum([sigmoid(models.linear_logit(coefs[p], value)) * F.lit(rewards[p]) for p in PRODUCTS])
-    cost = F.coalesce(
-        F.element_at(F.create_map(*[x for a, c in tree.costs.items() for x in (F.lit(a), F.lit(c))]), F.col("candidate")),
-        F.lit(0.0),
-    )
-    vals = cand.select("customer_id", F.col("candidate").alias("action"), (expected - cost).alias("value"))
-    w = Window.partitionBy("customer_id").orderBy(F.col("value").desc(), F.col("action").asc())
-    return vals.withColumn("best", F.row_number().over(w) == 1)
+    options = eligible_rewards(modelled_rewards(spark, table_dir, tree))
+    rows = latest_steps(featured_steps(spark, table_dir)).select("customer_id", options.alias("_options"))
+    each = rows.select("customer_id", F.array_min("_options").alias("_best"), F.explode("_options").alias("_o"))
+    return each.select("customer_id", "_o.action", (-F.col("_o.loss")).alias("value"), (F.col("_o.action") == F.col("_best.action")).alias("best"))
 
 
 def boosted_vs_logistic_outcome(spark: SparkSession, table_dir: str, seed: int = SEED) -> DataFrame:
