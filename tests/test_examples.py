@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from vitrine.functions.quantiles import exact_quantiles
 from vitrine.functions.windows import numbered
-from vitrine.operators import clean, embed, split
+from vitrine.operators import clean, embed, models, split
 from vitrine.operators.encode import ScaleEncoder, frequency_index
 from vitrine.operators.hierarchy import ActionTree
 from vitrine.plans import encoding, learning, weighting
@@ -134,3 +135,18 @@ def test_approximate_clipping_keeps_the_middle(spark, small_dir):
         F.avg((F.col("weight") == F.col("weight_clipped")).cast("int")), F.max("weight_clipped"), F.max("weight")
     ).first()
     assert got[0] > 0.83 and got[1] <= got[2]
+
+
+def test_numeric_field_of_the_click_model(spark):
+    """Fitted with an age besides the banner, and scored from its parameter table as the model itself scores."""
+    data = spark.range(400).select(
+        (F.col("id") % 3).alias("code_banner_id"), ((F.col("id") % 7 - 3) / 2).alias("x_age"), (F.col("id") % 7 > 3).cast("int").alias("clicked")
+    )
+    model = models.fm_pipeline_fit(data, ["banner_id"], "clicked", 2, 0.1, 0.0, 30, 1, numeric=["age"])
+    params = models.fm_parameter_rows(spark, model, ["banner_id"], "m", numeric=["age"])
+    own = models.fm_inputs(data, ["banner_id"], None)
+    wanted = model.transform(own).select(vector_to_array("probability")[1].alias("p"), *data.columns).distinct()
+    got = embed.score(wanted, params, ["banner_id"], 2, numeric=["age"])
+    assert got.where(F.abs(F.col("p") - F.col("score")) > 1e-9).count() == 0
+    young, old = got.where("x_age < 0").agg(F.max("score")).first()[0], got.where("x_age > 0").agg(F.min("score")).first()[0]
+    assert young < old

@@ -111,8 +111,9 @@ def out_of_fold_multiclass(
     return reduce(DataFrame.unionByName, parts).select(*df.columns, *[(floored[i] / total).alias(f"p_{i}") for i in range(n)])
 
 
-def fm_pipeline_fit(df: DataFrame, fields: Sequence[str], label: str, factor_size: int, step_size: float, reg_param: float, max_iter: int = 60, seed: int = 0):
-    """Fit one-hot encoding of ``code_{field}`` columns and an FMClassifier.
+def fm_pipeline_fit(df: DataFrame, fields: Sequence[str], label: str, factor_size: int, step_size: float, reg_param: float, max_iter: int = 60, seed: int = 0, numeric: Sequence[str] = ()):
+    """Fit one-hot encoding of ``code_{field}`` columns and an FMClassifier; ``numeric``
+    fields enter as their ``x_{field}``.
 
     Null or unseen codes map to an all-zero block (the 'keep' bucket is dropped),
     so such a field contributes nothing, as in the parameter-table scorer."""
@@ -120,7 +121,7 @@ def fm_pipeline_fit(df: DataFrame, fields: Sequence[str], label: str, factor_siz
     for f in fields:
         stages.append(StringIndexer(inputCol=f"_s_{f}", outputCol=f"_i_{f}", handleInvalid="keep", stringOrderType="alphabetAsc"))
         stages.append(OneHotEncoder(inputCol=f"_i_{f}", outputCol=f"_o_{f}", dropLast=True))
-    stages.append(VectorAssembler(inputCols=[f"_o_{f}" for f in fields], outputCol="features"))
+    stages.append(VectorAssembler(inputCols=[*[f"_o_{f}" for f in fields], *[f"x_{f}" for f in numeric]], outputCol="features"))
     stages.append(
         FMClassifier(
             featuresCol="features",
@@ -146,7 +147,7 @@ def fm_inputs(df: DataFrame, fields: Sequence[str], label: str | None) -> DataFr
     return out
 
 
-def fm_parameter_rows(spark: SparkSession, model, fields: Sequence[str], model_version: str) -> DataFrame:
+def fm_parameter_rows(spark: SparkSession, model, fields: Sequence[str], model_version: str, numeric: Sequence[str] = ()) -> DataFrame:
     """The fitted FM as (field, id, w, v, model_version) rows plus the bias row."""
     indexers = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
     fm = model.stages[-1]
@@ -159,6 +160,8 @@ def fm_parameter_rows(spark: SparkSession, model, fields: Sequence[str], model_v
         for j, lab in enumerate(labels):
             rows.append((f, int(lab), float(linear[offset + j]), [float(x) for x in factors[offset + j]], model_version))
         offset += len(labels)
+    for j, f in enumerate(numeric, offset):
+        rows.append((f, 0, float(linear[j]), [float(x) for x in factors[j]], model_version))
     return spark.createDataFrame(rows, "field string, id bigint, w double, v array<double>, model_version string")
 
 
