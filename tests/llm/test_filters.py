@@ -119,6 +119,17 @@ def test_fingerprints_and_near_duplicates(spark, small_dir):
     assert all(abs(r["likeness"] - plain_likeness(sets[r["a"]], sets[r["b"]])) < 1e-9 for r in got)
 
 
+def test_a_small_edit_keeps_the_likeness_at_any_number_of_spots(spark):
+    rows = []
+    for spots in range(30):
+        words = [f"{'the ' if i < spots else ''}word{spots}x{i}" for i in range(70)]
+        rows.append((spots, " ".join(words), " ".join([*words[:-2], "the new", "the end"])))
+    own, changed = (spot_signatures.signatures(F.col(c)) for c in ("text", "edited"))
+    pairs = spark.createDataFrame(rows, "spots int, text string, edited string")
+    got = {r["spots"]: r["likeness"] for r in pairs.select("spots", spot_signatures.likeness(own, changed).alias("likeness")).collect()}
+    assert len(got) == 30 and min(got.values()) > 0.6
+
+
 def test_edited_copies_take_the_start_of_the_next_document(spark, small_dir):
     texts = sorted((r["doc_id"], r["text"] or "") for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect())
     got = {r["doc_id"]: r for r in jobs.document_fingerprints(spark, small_dir).collect()}

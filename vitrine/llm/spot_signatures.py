@@ -2,8 +2,9 @@
 
 A spot is a common word; its signature is the chain of the next content words. Common
 words stand all over natural prose but seldom in menus and tables, so the signatures
-follow the running text. A fingerprint is the set of a text's signatures. Fingerprints
-are compared by Jaccard likeness, and sets whose sizes alone rule out a likeness are not
+follow the running text. Chains without a spot join them if their own hash picks them, by
+the same rule in every text, so texts with few common words are described too. A
+fingerprint is the set of a text's signatures. Fingerprints are compared by Jaccard likeness, and sets whose sizes alone rule out a likeness are not
 compared at all: for near duplicates they are dealt into partitions by size, and only
 equal or neighbouring partitions meet. SQL expressions alone.
 """
@@ -27,14 +28,18 @@ COMMON_WORDS = (
 ).split()
 
 
-#: A text with fewer spots than this is described by all its words.
-FEW_SPOTS = 10
+#: Of the chains without a spot, one in so many is picked by its hash.
+PICKED_ONE_IN = 4
+
+#: So many of them, the smallest by hash, are picked in any case.
+PICKED_LEAST = 10
 
 
 def signatures(text: Column, chain: int = 2) -> Column:
     """The sorted distinct signature hashes (array<int>) of a text: for each common word,
-    itself and the next ``chain`` content words. In a text with few spots every content
-    word starts a chain; a text without content words has one signature, of the whole
+    itself and the next ``chain`` content words, and of the chains that start elsewhere
+    those that their hash picks. An edit changes only the signatures near it, however
+    many spots there are. A text without content words has one signature, of the whole
     text; an empty or null text has none."""
 
     def content(words: Column) -> Column:
@@ -49,11 +54,13 @@ def signatures(text: Column, chain: int = 2) -> Column:
         def signature(w: Column, i: Column) -> Column:
             return F.hash(w["spot"], w["word"], *[F.get(words, i + k)["word"] for k in range(1, chain)])
 
-        def chosen(few: Column) -> Column:
-            return F.transform(words, lambda w, i: F.when(few | w["spot"].isNotNull(), signature(w, i)))
+        def with_picked(others: Column) -> Column:
+            picked = F.filter(others, lambda h: h % PICKED_ONE_IN == 0)
+            at_spots = F.transform(words, lambda w, i: F.when(w["spot"].isNotNull(), signature(w, i)))
+            return F.array_sort(F.array_distinct(F.array_compact(F.concat(at_spots, picked, F.slice(others, 1, PICKED_LEAST)))))
 
-        spots = F.size(F.filter(words, lambda w: w["spot"].isNotNull()))
-        return F.array_sort(F.array_distinct(F.array_compact(let(spots < FEW_SPOTS, chosen))))
+        elsewhere = F.transform(words, lambda w, i: F.when(w["spot"].isNull(), signature(w, i)))
+        return let(F.array_sort(F.array_distinct(F.array_compact(elsewhere))), with_picked)
 
     whole = F.coalesce(text, F.lit(""))
     found = let(F.split(F.lower(whole), "[^\\p{L}\\p{N}|]+"), content)
