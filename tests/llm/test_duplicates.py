@@ -137,6 +137,16 @@ def test_shared_line_blocks_go_after_their_first_place(spark):
     assert got[11]["text"] == ""
 
 
+def test_repeated_blocks_go_whole_at_any_length(spark):
+    rows = []
+    for n in range(2, 14):
+        block = "\n".join(f"line {k} of block {n}" for k in range(n))
+        rows += [(n, f"before {n}\n{block}\nafter {n}", "x"), (100 + n, f"start {n}\n{block}\nend {n}", "x")]
+    rows += [(200, "la\nla\nla", "x"), (201, "Title\n\nfirst", "x"), (202, "Title\n\nsecond", "x")]
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: f"start {i - 100}\nend {i - 100}" if 100 < i < 200 else text for i, text, _ in rows}
+
+
 def test_chunks_that_differ_stay_though_their_hashes_agree(spark):
     rows = [(1, 0, 0, 3, 5, "a\nb"), (2, 0, 0, 3, 5, "a\nc"), (3, 0, 0, 3, 5, "a\nb"), (4, 0, 0, 3, 6, "a\nb")]
     copies = spark.createDataFrame(rows, "doc_id int, _text_key int, start int, end int, hash int, bytes string")

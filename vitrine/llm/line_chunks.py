@@ -1,10 +1,9 @@
-"""Removal of repeated blocks of lines, cut where the content says so.
+"""Removal of repeated blocks of lines.
 
-Lines are hashed, and a rolling hash over neighbouring line hashes decides where a
-chunk ends. The decision depends on the lines around it alone, so a block that is
-copied into another document is cut alike, wherever it stands. Chunks of several lines
-whose hash repeats across the corpus are compared byte by byte, and every copy but the
-first is removed.
+Every two neighbouring lines are hashed, so a block that is copied into another document
+gives the same hashes wherever it stands, from its first line to its last. Pairs whose
+hash repeats across the corpus are compared byte by byte, and every copy but the first
+is removed; together the pairs cover the whole repeated block.
 """
 
 from __future__ import annotations
@@ -15,46 +14,34 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import add_columns, stored, text_key, without_pieces
 
-_MASK = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C15
 
-
-def line_chunks(text: str | None, window: int = 2, one_in: int = 3) -> list[tuple[int, int, int]]:
-    """Start, end (code points, the line break included) and signed hash of each chunk of
-    two lines or more. A chunk ends after a line where the rolling hash over ``window``
-    line hashes is divisible by ``one_in``, but never after its first line. A last line
-    that is left alone also counts together with the chunk before it."""
-
-    def chunk(start: int, end: int) -> tuple[int, int, int]:
-        return start, end, xxhash.xxh64_intdigest(text[start:end].rstrip("\n").encode()) - (1 << 63)
-
-    if not text:
-        return []
-    lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode()) for line in lines]
-    gone = pow(_BASE, window, 1 << 64)
-    chunks, start, first, at, rolling = [], 0, 0, 0, 0
-    for i, line in enumerate(lines):
-        rolling = (rolling * _BASE + hashes[i] - (hashes[i - window] * gone if i >= window else 0)) & _MASK
-        at = min(at + len(line) + 1, len(text))
-        last = i == len(lines) - 1
-        if last or i > first and (rolling >> 20) % one_in == 0:
-            if i > first or chunks:
-                chunks.append(chunk(start if i > first else chunks[-1][0], at))
-            start, first = at, i + 1
+def line_chunks(text: str | None) -> list[tuple[int, int, int]]:
+    """Start, end (code points, the line break included) and signed hash of each two
+    neighbouring lines. Blank lines do not count as lines; those between two lines belong
+    to the pair."""
+    chunks, before, at = [], None, 0
+    for line in (text or "").split("\n"):
+        start, at = at, at + len(line) + 1
+        if line and not line.isspace():
+            if before is not None:
+                pair = text[before : at - 1].encode()
+                chunks.append((before, min(at, len(text)), xxhash.xxh64_intdigest(pair) - (1 << 63)))
+            before = start
     return chunks
 
 
 def later_copies(chunks: DataFrame, key: str) -> DataFrame:
     """The rows of ``chunks`` whose ``hash`` and ``bytes`` both stand at an earlier place
-    (``key``, ``_text_key``, ``start``)."""
-    place = F.struct(F.col(key), F.col("_text_key"), F.col("start"))
+    (``key``, ``_text_key``, ``start``) and do not overlap the first one."""
+    place = F.struct(F.col(key).alias("key"), F.col("_text_key"), F.col("start"), F.col("end"))
     firsts = chunks.groupBy("hash", "bytes").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    return chunks.join(stored(firsts, "first-line-chunks"), ["hash", "bytes"]).where(place > F.col("first"))
+    same_text = F.col(key).eqNullSafe(F.col("first.key")) & (F.col("_text_key") == F.col("first._text_key"))
+    apart = ~same_text | (F.col("start") >= F.col("first.end"))
+    return chunks.join(stored(firsts, "first-line-chunks"), ["hash", "bytes"]).where((place > F.col("first")) & apart)
 
 
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the multi-line chunks that stand earlier in the corpus, and
+    """``docs`` without the blocks of two or more lines that stand earlier in the corpus, and
     ``removed_chars``, the code points that this took.
 
     "Earlier" is by ``key``, then by position. Single lines are never removed. Null and
