@@ -118,6 +118,14 @@ def test_spans_slide_over_all_sentences():
     assert {h for *_, h in spans} <= {h for *_, h in moved}
 
 
+def test_a_passage_goes_to_its_last_short_sentence(spark):
+    passage = " ".join(" ".join(f"w{n}x{i}" for i in range(n)) + "." for n in (15, 10, 5))
+    after = " ".join(f"own{i}" for i in range(30)) + "."
+    rows = [(1, f"One start. {passage} An end.", "x"), (2, f"Another start. {passage} {after}", "x")]
+    got = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: f"Another start. {after}"}
+
+
 def test_shared_line_blocks_go_after_their_first_place(spark):
     rng = random.Random(2)
 

@@ -1,10 +1,11 @@
 """Removal of passages that repeat across a corpus, by sliding sentence spans.
 
-From every sentence on, the shortest run of at least two sentences that holds enough
-words is hashed, so the same passage gives the same hashes wherever it stands. (A
+For every sentence, the shortest runs of at least two sentences that start and that end
+with it and hold enough words are hashed, so the same passage gives the same hashes wherever it stands. (A
 sentence of twice as many words is a run of its own.) Hashes that occur more than once
 are found by one global aggregation; every run but the first of its kind is cut out,
-and the runs slide by one sentence, so together they cover the repeated passage.
+and the runs slide by one sentence, so together they cover the repeated passage from its
+first sentence to its last.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def sentence_spans(text: str | None, words: int) -> list[tuple[int, int, bytes]]
     ends.append(len(text))
     sentences = [text[a:b].split() for a, b in zip(starts, ends, strict=True)]
     so_far = [0, *accumulate(map(len, sentences))]
-    spans, last = [], 0
+    runs, last = set(), 0
     for i in range(len(sentences)):
         if not sentences[i]:
             continue
@@ -43,6 +44,17 @@ def sentence_spans(text: str | None, words: int) -> list[tuple[int, int, bytes]]
                 last += 1
             if last > len(sentences):
                 continue
+        runs.add((i, last))
+    first = 0
+    for i in range(1, len(sentences)):
+        if not sentences[i] or len(sentences[i]) >= 2 * words:
+            continue
+        while first + 1 < i and so_far[i + 1] - so_far[first + 1] >= words:
+            first += 1
+        if sentences[first] and so_far[i + 1] - so_far[first] >= words:
+            runs.add((first, i + 1))
+    spans = []
+    for i, last in sorted(runs):
         run = " ".join([w for s in sentences[i:last] for w in s])
         spans.append((starts[i], ends[last - 1], xxhash.xxh3_128_digest(run.encode())))
     return spans
