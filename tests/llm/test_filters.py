@@ -205,3 +205,12 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert {i for i, r in got.items() if not r["kept"]} == {*range(12), 71, 72}
     assert {i for i, r in got.items() if r["base_failed"]} == {71, 72}
     assert all(got[50 + i]["shared"] == 0 for i in range(15))  # exact copies are one document
+
+
+def test_a_line_stays_shared_as_its_host_grows(spark):
+    menu = " ".join(f"menu{j}" for j in range(60))
+    rows = [(i, f"{menu}\npage {i}", "a") for i in range(12)]
+    rows += [(100 + i, " ".join(f"w{i}x{j}" for j in range(60)), "a") for i in range(200)]
+    for some in (rows[:12], rows):
+        judged = line_frequency.judge_quality(spark.createDataFrame(some, "doc_id bigint, text string, source string"))
+        assert {r["doc_id"] for r in judged.where("not kept").collect()} == set(range(12))

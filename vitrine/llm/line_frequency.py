@@ -2,7 +2,7 @@
 
 Within a text: too few words, or too many words in repeated three-word windows. Across
 documents: lines are normalised and hashed, the distinct documents of a host that hold
-each line are counted, lines over the limits count as the host's furniture, and a
+each line are counted, lines over the limit count as the host's furniture, and a
 document that would lose most of its words with them is rejected.
 
 Built from SQL expressions alone; texts are never shuffled, only line hashes are.
@@ -75,19 +75,17 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), "\\s+", " "))
 
 
-def shared_lines(docs: DataFrame, text: str, host: str, least_documents: int, least_share: float) -> DataFrame:
+def shared_lines(docs: DataFrame, text: str, host: str, least_documents: int) -> DataFrame:
     """Per host and text (``_host``, ``_text_key``): ``shared``, the share of its words that
-    stands in lines of at least ``least_documents`` and ``least_share`` of the host's
-    documents. Exact copies count as one document."""
+    stands in lines of at least ``least_documents`` documents of the host, however many it
+    has. Exact copies count as one document."""
     lines = F.transform(
         F.split(F.col(text), "\n"), lambda x: F.struct(F.xxhash64(_normal(x)).alias("line"), F.size(words_of(x)).alias("words"))
     )
     of_host = F.coalesce(F.col(host), F.lit("")).alias("_host")
     each = docs.select(of_host, text_key(text).alias("_text_key"), F.explode(lines).alias("_l")).where("_l.words > 0")
     held = each.groupBy("_host", "_text_key", "_l.line").agg(F.sum("_l.words").alias("words"))
-    sizes = docs.select(of_host, text_key(text).alias("_text_key")).distinct().groupBy("_host").agg(F.count("*").alias("_documents"))
     often = held.groupBy("_host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
-    often = often.join(sizes, "_host").where(F.col("n") >= least_share * F.col("_documents"))
     marked = held.join(often.select("_host", "line", F.lit(True).alias("often")), ["_host", "line"], "left")
     return marked.groupBy("_host", "_text_key").agg((F.sum(F.when(F.col("often"), F.col("words")).otherwise(0)) / F.sum("words")).alias("shared"))
 
@@ -97,13 +95,12 @@ def judge_quality(
     text: str = "text",
     host: str = "source",
     least_documents: int = 10,
-    least_share: float = 0.1,
     most_shared: float = 0.7,
 ) -> DataFrame:
     """``docs`` without the text, with ``text_counts``, ``shared``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated windows.
-    ``shared``: the share of words that goes with the lines over the limits, see
+    ``shared``: the share of words that goes with the lines over the limit, see
     ``shared_lines``. ``kept``: neither failed nor left with too little, ``shared`` being
     over ``most_shared``. Null texts count as empty, null hosts as one host; repeated rows
     stay and are judged alike.
@@ -112,7 +109,7 @@ def judge_quality(
     kept = [c for c in docs.columns if c not in (text, *made, "shared", "base_failed", "kept")]
     own = docs.select(*kept, text, F.coalesce(F.col(host), F.lit("")).alias("_own_host"), text_key(text).alias("_own_key"))
     counts = text_counts(own, text).drop(text)
-    shared = shared_lines(docs, text, host, least_documents, least_share)
+    shared = shared_lines(docs, text, host, least_documents)
     judged = counts.join(shared, (counts["_own_host"] == shared["_host"]) & (counts["_own_key"] == shared["_text_key"]), "left")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     lost = F.coalesce("shared", F.lit(0.0))
