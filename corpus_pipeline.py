@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import jobs, line_chunks, packing, private_data, quality, simhash
-from vitrine.llm.common import stored
+from vitrine.llm.common import stored, text_key
 from vitrine.sources.tables import read_table
 
 
@@ -34,10 +34,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, words=3, bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each near-duplicate group: that of the smallest id, null ids last."""
+    # The id alone does not tell rows apart: it may be null or repeat with another text.
+    rows = docs.withColumn("_row", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_key().alias("text_key")))
+    groups = simhash.near_duplicate_groups(rows, "_row", words=3, bits=3)
+    first = stored(groups.where("_row = component_id").groupBy("_row").agg(F.count("*").alias("_copies")), "first-of-groups")
+    kept = rows.join(first, "_row")
+    once = kept.where("_copies = 1").select(docs.columns)
+    if first.where("_copies > 1").isEmpty():
+        return once
+    return once.union(kept.where("_copies > 1").dropDuplicates(["_row"]).select(docs.columns))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -21,3 +21,11 @@ def test_an_empty_corpus_passes_through(spark, odd_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, odd_dir)
         assert docs.count() == 0, name
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    mill, sea, hill = ("the old mill by the river", "a ship far out at sea", "sheep on the green hill")
+    rows = [(None, mill), (None, sea), (None, sea), (3, mill), (3, mill), (3, hill), (5, hill), (5, "quite another text here"), (5, mill)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(None, sea), (3, mill), (3, hill), (5, "quite another text here")], key=str)
