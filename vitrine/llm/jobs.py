@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
+    collocations,
     lexicon,
     line_chunks,
     line_frequency,
     packing,
     private_data,
     quality,
+    secret_scan,
     sentence_spans,
     simhash,
     spot_signatures,
@@ -78,6 +80,28 @@ def private_data_spans(spark: SparkSession, table_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("private")).alias("spans"))
 
 
+def secret_spans(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Secrets in every document: strict matches per kind and a digest of them, and all spans
+    as ``kind:start:end``."""
+    found = secret_scan.find_secrets(read_table(spark, table_dir, "documents").select("doc_id", "text")).drop("text")
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("secrets", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{kind}")
+        for n, kind in enumerate(secret_scan.KINDS[:-1])
+    ]
+    strict = F.filter("secrets", lambda s: s["strict"])
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most above chance."""
+    return collocations.collocations(read_table(spark, table_dir, "documents").select("lang", "text"))
+
+
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of at most 4096 tokens."""
     docs = read_table(spark, table_dir, "documents")
