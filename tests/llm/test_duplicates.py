@@ -138,10 +138,8 @@ def test_shared_line_blocks_go_after_their_first_place(spark):
     got = {r["doc_id"]: r for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()}
     whole = dict((a, b) for a, b, _ in rows)
     assert all(got[i]["text"] == whole[i] for i in (1, 8, 9, 10))
-    kept = [sum(b in got[i]["text"].split("\n") for b in block) for i in range(2, 7)]
-    assert max(kept) <= 8 and sum(kept) < 30
-    own = [[x for x in whole[i].split("\n") if x not in block] for i in range(2, 7)]
-    assert all(x in got[i]["text"].split("\n") for i, lines in zip(range(2, 7), own) for x in lines[:-1])
+    for i in range(2, 7):
+        assert got[i]["text"].split("\n") == [x for x in whole[i].split("\n") if x not in block]
     assert got[11]["text"] == ""
 
 
@@ -159,3 +157,82 @@ def test_chunks_that_differ_stay_though_their_hashes_agree(spark):
     rows = [(1, 0, 0, 3, 5, "a\nb"), (2, 0, 0, 3, 5, "a\nc"), (3, 0, 0, 3, 5, "a\nb"), (4, 0, 0, 3, 6, "a\nb")]
     copies = spark.createDataFrame(rows, "doc_id int, _text_key int, start int, end int, hash int, bytes string")
     assert [r["doc_id"] for r in line_chunks.later_copies(copies, "doc_id").collect()] == [3]
+
+
+def test_chunk_boundaries_follow_the_content():
+    lines = [f"line {i} of a long text" for i in range(60)]
+    own = {h for a, b, h in line_chunks.line_chunks("\n".join(lines))}
+    moved = {h for a, b, h in line_chunks.line_chunks("\n".join(["two more", "lines before", *lines]))}
+    long = [b - a for a, b, _ in line_chunks.line_chunks("\n".join(lines)) if b - a > 60]
+    assert len(long) > 5 and len(own - moved) <= 1
+
+
+def plain_later_blocks(rows):
+    """The lines left when every pair of neighbouring lines that stands earlier goes."""
+    first, left = {}, {}
+    for key, text in sorted(rows):
+        lines = text.split("\n")
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            where = first.setdefault(pair, (key, i))
+            if where[0] != key or i >= where[1] + 2:
+                gone |= {i, i + 1}
+        left[key] = [x for i, x in enumerate(lines) if i not in gone]
+    return left
+
+
+def test_removed_lines_match_brute_force(spark):
+    rng = random.Random(21)
+    blocks = [[f"b{b} line {i}" for i in range(rng.randrange(1, 12))] for b in range(12)]
+    rows = []
+    for key in range(80):
+        lines = []
+        for n in range(rng.randrange(1, 6)):
+            lines += rng.choice(blocks) if rng.random() < 0.5 else [f"own {key} {n}"]
+        rows.append((key, "\n".join(lines)))
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    wanted = plain_later_blocks(rows)
+    assert {r["doc_id"]: [x for x in r["text"].split("\n") if x] for r in got} == wanted
+
+
+def test_the_first_copy_of_a_repeated_sentence_stays_whole(spark):
+    sentence = "This one sentence of twelve words is said again and again here. "
+    rows = [(1, sentence * 5, 1), (2, "Quite other words stand here. " + sentence * 2, 1)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, removed_chars int")
+    got = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_passages(table).collect()}
+    assert got[1].startswith(sentence * 2) and got[2] == "Quite other words stand here. "
+    assert sentence_spans.remove_repeated_passages(table.limit(0)).count() == 0
+
+
+def test_spans_have_several_parts_even_of_one_long_sentence():
+    long = " ".join(f"w{i}{',' if i % 9 == 8 else ''}" for i in range(60))
+    for text in (long, long.replace(",", "")):
+        spans = sentence_spans.sentence_spans(text, 20)
+        assert len(spans) > 2 and max(len(text[a:b].split()) for a, b, _ in spans) < 40
+    assert sentence_spans.sentence_spans(" ".join(["word"] * 19), 20) == []
+
+
+def plain_repeats(rows, words):
+    """Places in later texts whose whole run of ``words`` words stands in an earlier text."""
+    seen, again = set(), {}
+    for key, text in sorted(rows):
+        found = text.split()
+        runs = [tuple(found[i : i + words]) for i in range(len(found) - words + 1)]
+        again[key] = {j for i, r in enumerate(runs) if r in seen for j in range(i, i + words)}
+        seen |= set(runs)
+    return again
+
+
+def test_removed_sentences_match_repeated_word_runs(spark):
+    rng = random.Random(31)
+    passages = [" ".join(" ".join(f"p{p}s{s}w{w}" for w in range(rng.randrange(4, 15))) + "." for s in range(8)) for p in range(6)]
+    rows = []
+    for key in range(50):
+        own = [" ".join(f"k{key}n{n}w{w}" for w in range(7)) + "." for n in range(4)]
+        rows.append((key, " ".join([own[0], rng.choice(passages), own[1], rng.choice(passages), own[2]])))
+    got = sentence_spans.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    again = plain_repeats(rows, 20)
+    for r in got:
+        words = dict(rows)[r["doc_id"]].split()
+        left = [w for i, w in enumerate(words) if i not in again[r["doc_id"]]]
+        assert set(left) <= set(r["text"].split()) and set(r["text"].split()) - set(left) <= {w for w in words if words.count(w) > 1}

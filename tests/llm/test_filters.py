@@ -1,6 +1,5 @@
 """Private data, quality, fingerprints, URL rules and line rules."""
 
-import hashlib
 import random
 import re
 from collections import Counter
@@ -99,6 +98,15 @@ def test_quality_is_learned_from_other_documents(spark, mid_dir):
     assert all(0 <= r["score"] <= 1 for r in quality.score_quality(odd, unlabelled).collect())
 
 
+def test_gibberish_scores_as_bad(spark, mid_dir):
+    docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
+    scorer = quality.fit_quality(docs, labels.where(~jobs.held_out()))
+    good = docs.join(labels.where("quality = 1"), "doc_id").where(jobs.held_out()).where("length(text) > 200").select("doc_id", "text")
+    rows = [(r["doc_id"], quality.gibberish(r["text"][::-1])) for r in good.collect()]
+    scores = [r["score"] for r in quality.score_quality(spark.createDataFrame(rows, "doc_id bigint, text string"), scorer).collect()]
+    assert len(scores) > 50 and sum(s < 0.5 for s in scores) > 0.95 * len(scores)
+
+
 def plain_likeness(a, b):
     return len(a & b) / len(a | b) if a | b else 1.0
 
@@ -130,24 +138,6 @@ def test_a_small_edit_keeps_the_likeness_at_any_number_of_spots(spark):
     assert len(got) == 30 and min(got.values()) > 0.6
 
 
-def test_edited_copies_take_the_start_of_the_next_document(spark, small_dir):
-    texts = sorted((r["doc_id"], r["text"] or "") for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect())
-    got = {r["doc_id"]: r for r in jobs.document_fingerprints(spark, small_dir).collect()}
-    assert len(got) == len(texts)
-    for n, (i, text) in enumerate(texts):
-        k = len(text) // 4
-        edited = text[: len(text) - k] + texts[(n + 1) % len(texts)][1][:k]
-        assert got[i]["n_chars"] == len(text) and got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        assert (got[i]["fingerprint"] == got[i]["edited_fingerprint"]) <= (got[i]["near_edited"] == 1)
-
-
-def test_next_text_crosses_ranges(spark):
-    docs = spark.createDataFrame([(i * i * 7, f"t{i}") for i in range(30)], "doc_id bigint, text string")
-    rows = jobs.with_next_text(docs, at_once=4)[0].where("not borrowed").collect()
-    assert {r["text"]: r["next_text"] for r in rows} == {f"t{i}": f"t{(i + 1) % 30}" for i in range(30)}
-    assert jobs.with_next_text(docs.limit(0))[0].count() == 0
-
-
 def test_longest_site_rule_decides(spark):
     urls = {
         "https://www.Example.org/es/1?x": ("www.example.org", "/es/1", "example.org/es/", "block"),
@@ -173,6 +163,19 @@ def test_longest_site_rule_decides(spark):
         url_rules.rule_table(spark, [url_rules.site_rule("/", "block")])
 
 
+def test_word_rules_match_brute_force(spark):
+    rng = random.Random(17)
+    parts = [*{t for w in url_rules.BLOCKED_WORDS for t in w.split()}, "Free", "MOVIES", "x1", "é", "news", "10"]
+    urls = ["http://a.test/" + "".join(rng.choice(parts) + rng.choice(["-", "/", "_", "", "+"]) for _ in range(rng.randrange(7))) for _ in range(600)]
+    rules = url_rules.rule_table(spark, [url_rules.word_rule(w) for w in url_rules.BLOCKED_WORDS])
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r["url"]: r["verdict"] for r in url_rules.judge_urls(pages, rules).collect()}
+    for url in urls:
+        words = f" {' '.join(re.findall('[^\\W_]+', url.lower()))} "
+        assert (got[url] == "block") == any(f" {w} " in words for w in url_rules.BLOCKED_WORDS), url
+    assert {"allow", "block"} == set(got.values()) and url_rules.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     seen = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
@@ -193,18 +196,49 @@ def test_counts_match_brute_force(spark, small_dir):
 
 
 def test_documents_of_shared_lines_are_rejected(spark):
-
     def own(i, n):
         return " ".join(f"w{i}x{j}" for j in range(n))
 
-    menu = own("menu", 60)
-    rows = [(i, f"{menu}\n{own(i, 10)}", "a") for i in range(12)] + [(20 + i, own(20 + i, 80), "a") for i in range(20)]
-    rows += [(50 + i, f"{own('copy', 70)}\n{own('copy', 9)}", "b") for i in range(15)] + [(70, f"{menu}\n{own(70, 9)}", None), (71, None, None), (72, own(72, 20), "b")]
-    got = {r["doc_id"]: r for r in line_frequency.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    menu = own("menu", 40)
+    rows = [(i, f"{menu}\n{own(i, 20)}", "a") for i in range(12)] + [(20 + i, f"{own(20 + i, 80)}\n{menu.upper()}", "a") for i in range(20)]
+    rows += [(50 + i, f"{own('copy', 70)}\n{own('copy', 9)}", "b") for i in range(15)] + [(70, f"{menu}\n{own(70, 19)}", None), (71, None, None), (72, own(72, 20), "b")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, source string, kept int")
+    judged = line_frequency.judge_quality(docs)
+    assert judged.columns[-3:] == ["base_failed", "kept", "shared"]
+    got = {r["doc_id"]: r for r in judged.collect()}
     assert len(got) == len(rows)
     assert {i for i, r in got.items() if not r["kept"]} == {*range(12), 71, 72}
     assert {i for i, r in got.items() if r["base_failed"]} == {71, 72}
     assert all(got[50 + i]["shared"] == 0 for i in range(15))  # exact copies are one document
+    assert {i: r["text"] for i, r in got.items()} == {i: own(i, 20 if i < 20 else 80) if i < 40 else text for i, text, _ in rows}
+    assert line_frequency.judge_quality(docs.limit(0)).count() == 0
+
+
+def plain_without_shared(rows, least):
+    def lines(text):
+        return [(x, re.sub(r"\s+", " ", x.lower()).strip(" ")) for x in (text or "").split("\n")]
+
+    holders = {}
+    for text, host in set(rows):
+        for whole, line in lines(text):
+            if re.search(r"[^ \t-\r]", whole):
+                holders.setdefault((host or "", line), set()).add(text)
+    return {
+        (text, host): text and "\n".join(whole for whole, line in lines(text) if len(holders.get((host or "", line), ())) < least) for text, host in rows
+    }
+
+
+def test_shared_lines_match_brute_force(spark):
+    rng = random.Random(12)
+    lines = ["Home", "home ", "About  us", "about us", "", " ", "x", "y z", "long line of words", "é", "\t"]
+    rows = [("\n".join(rng.choice(lines) for _ in range(rng.randrange(6))), rng.choice(["a", "b", None])) for _ in range(60)] + [(None, "a")] * 2
+    docs = spark.createDataFrame(rows, "text string, source string")
+    for least in (2, 9):
+        wanted = plain_without_shared(rows, least)
+        got = line_frequency.without_shared_lines(docs.withColumn("whole", F.col("text")), least_documents=least).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            assert r["text"] == wanted[r["whole"], r["source"]], r
 
 
 def test_a_line_stays_shared_as_its_host_grows(spark):

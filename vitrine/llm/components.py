@@ -4,8 +4,8 @@ Alternates two steps until nothing changes: every node links its larger
 neighbours to its smallest neighbour, then every node links its smaller
 neighbours and itself to the smallest of them. Edges turn into stars around the
 smallest node of each component in a number of rounds that grows with the
-logarithm of the longest path. Neighbour minima are partial aggregates, so a node
-with very many neighbours is never gathered in one place.
+logarithm of the longest path. The smallest neighbours are stored before they are joined
+back to the links, so that Spark can split the links of a node with very many of them.
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("root", "node")).toDF("u", "v")
-    least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("root"))
+    least = checkpointed(both.groupBy("u").agg(F.least("u", F.min("v")).alias("root")))
     return both.where("v > u").join(least, "u").select(F.col("v").alias("node"), "root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = checkpointed(links.groupBy("node").agg(F.min("root").alias("least")))
     moved = links.join(least, "node").where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
     return moved.union(least.toDF("node", "root")).distinct()

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
@@ -20,7 +20,6 @@ from vitrine.llm import (
     secret_scan,
     sentence_spans,
     simhash,
-    spot_signatures,
     url_rules,
 )
 from vitrine.sources.tables import read_table
@@ -116,48 +115,6 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", at_once: int = 5000) -> tuple[DataFrame, Window]:
-    """``key``, ``text`` and ``next_text``, the text of the row with the next larger key (after
-    the last: the first), and the window that keeps neighbours together. Rows are
-    sorted in ranges of the key of about ``at_once`` rows, 100,000 ranges at the most; each
-    range also gets the next one's first row, marked ``borrowed``."""
-    ends = docs.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n")).first()
-    ranges = min(100_000, ends["n"] // at_once + 1)
-    low, width = ends["low"] or 0, ((ends["high"] or 0) - (ends["low"] or 0)) // ranges + 1
-    own = docs.select(key, text, F.coalesce(F.floor((F.col(key) - low) / width), F.lit(0)).alias("range"))
-    firsts = own.groupBy("range").agg(F.min(key).alias("_first"))
-    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(Window.partitionBy()))
-    lent = own.drop("range").join(F.broadcast(firsts.select("_first", before.alias("range"))), F.col(key) == F.col("_first"))
-    both = own.withColumn("borrowed", F.lit(False)).unionByName(lent.drop("_first").withColumn("borrowed", F.lit(True)))
-    order = Window.partitionBy("range").orderBy("borrowed", key)
-    return both.withColumn("next_text", F.lead(text).over(order)), order
-
-
-def document_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every document's spot-signature fingerprint, that of an edited copy (its last quarter
-    replaced by the start of the next document), and how alike the document is to the
-    edited copy and to the next document."""
-    docs = read_table(spark, table_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs, order = with_next_text(docs)
-    quarter = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 4) as int))"), F.substring("next_text", F.lit(1), quarter))
-    texts = pairs.withColumn("edited", edited)
-    sets = texts.select(
-        "doc_id", "range", "borrowed",
-        F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        spot_signatures.signatures(F.col("text")).alias("own"),
-        spot_signatures.signatures(F.col("edited")).alias("changed"),
-    )
-    return sets.withColumn("following", F.lead("own").over(order)).where("not borrowed").select(
-        "doc_id", "n_chars", "edited_sha256",
-        spot_signatures.fingerprint_text(F.col("own")).alias("fingerprint"),
-        spot_signatures.fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
-        spot_signatures.likeness(F.col("own"), F.col("changed"), 0.05).alias("near_edited"),
-        spot_signatures.likeness(F.col("own"), F.col("following"), 0.05).alias("near_next"),
-    )
-
-
 def token_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's number of tokens and digests of its token ids and of the text
     decoded from them."""
@@ -180,4 +137,4 @@ def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's word, symbol and repetition counts and whether the rules keep it."""
-    return line_frequency.judge_quality(read_table(spark, table_dir, "documents").select("doc_id", "text", "source")).drop("source")
+    return line_frequency.judge_quality(read_table(spark, table_dir, "documents").select("doc_id", "text", "source")).drop("text", "source")

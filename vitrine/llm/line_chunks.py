@@ -1,9 +1,13 @@
 """Removal of repeated blocks of lines.
 
-Every two neighbouring lines are hashed, so a block that is copied into another document
-gives the same hashes wherever it stands, from its first line to its last. Pairs whose
-hash repeats across the corpus are compared byte by byte, and every copy but the first
-is removed; together the pairs cover the whole repeated block.
+Every document is cut into chunks of lines where a rolling hash over the hashes of the last
+two lines has a certain remainder, so the same lines are cut alike wherever they stand and
+however many lines come before them. Chunks whose hash repeats across the corpus are
+compared byte by byte, and every copy but the first is removed.
+
+A copied block seldom begins and ends at such a boundary, and may be too short to hold two
+of them. Every two neighbouring lines are therefore treated as a chunk as well: these carry
+a match on to the first and the last line of the block.
 """
 
 from __future__ import annotations
@@ -14,20 +18,30 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import add_columns, stored, text_key, without_pieces
 
+#: A boundary follows one in so many lines.
+LINES_A_CHUNK = 4
+
 
 def line_chunks(text: str | None) -> list[tuple[int, int, int]]:
-    """Start, end (code points, the line break included) and signed hash of each two
-    neighbouring lines. Blank lines do not count as lines; those between two lines belong
-    to the pair."""
-    chunks, before, at = [], None, 0
+    """Start, end (code points, the line break included) and signed hash of each chunk of two
+    or more lines, and of each two neighbouring lines. Blank lines do not count as lines;
+    those between two lines belong to the chunk."""
+    places, chunks, at = [], set(), 0
+    begin = before = 0  # the first line of the chunk, the hash of the last line
     for line in (text or "").split("\n"):
         start, at = at, at + len(line) + 1
         if line and not line.isspace():
-            if before is not None:
-                pair = text[before : at - 1].encode()
-                chunks.append((before, min(at, len(text)), xxhash.xxh64_intdigest(pair) - (1 << 63)))
-            before = start
-    return chunks
+            places.append((start, min(at, len(text))))
+            now = xxhash.xxh64_intdigest(line)
+            last = len(places) - 1
+            if last:
+                chunks.add((places[last - 1][0], places[last][1]))
+            if (31 * before + now) % LINES_A_CHUNK == 0:
+                if last > begin:
+                    chunks.add((places[begin][0], places[last][1]))
+                begin = last + 1
+            before = now
+    return [(a, b, xxhash.xxh64_intdigest(text[a:b].removesuffix("\n")) - (1 << 63)) for a, b in sorted(chunks)]
 
 
 def later_copies(chunks: DataFrame, key: str) -> DataFrame:
@@ -46,7 +60,8 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     "Earlier" is by ``key``, then by position. Single lines are never removed. Null and
     empty texts stay as they are. Rows equal in key and text count as one document and
-    are treated alike.
+    are treated alike. A column named ``removed_chars`` is replaced; an empty table gives
+    an empty one.
     """
 
     def task():

@@ -2,10 +2,10 @@
 
 Within a text: too few words, or too many words in repeated three-word windows. Across
 documents: lines are normalised and hashed, the distinct documents of a host that hold
-each line are counted, lines over the limit count as the host's furniture, and a
-document that would lose most of its words with them is rejected.
+each line are counted, lines over the limit are removed, and documents that are depleted by
+it are rejected.
 
-Built from SQL expressions alone; texts are never shuffled, only line hashes are.
+Built from SQL expressions alone.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import let, text_key
+from vitrine.llm.common import let, stored, text_key
 
 _BLANK = "[ \\t-\\r]+"
 
@@ -75,19 +75,34 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), "\\s+", " "))
 
 
+def _own_place(docs: DataFrame, text: str, host: str) -> list[Column]:
+    return [F.coalesce(F.col(host), F.lit("")).alias("_host"), text_key(text).alias("_text_key")]
+
+
 def shared_lines(docs: DataFrame, text: str, host: str, least_documents: int) -> DataFrame:
-    """Per host and text (``_host``, ``_text_key``): ``shared``, the share of its words that
-    stands in lines of at least ``least_documents`` documents of the host, however many it
+    """Per host and text (``_host``, ``_text_key``) that has any: ``_shared``, the hashes of its
+    lines that stand in at least ``least_documents`` documents of the host, however many it
     has. Exact copies count as one document."""
-    lines = F.transform(
+    hashed = F.transform(
         F.split(F.col(text), "\n"), lambda x: F.struct(F.xxhash64(_normal(x)).alias("line"), F.size(words_of(x)).alias("words"))
     )
-    of_host = F.coalesce(F.col(host), F.lit("")).alias("_host")
-    each = docs.select(of_host, text_key(text).alias("_text_key"), F.explode(lines).alias("_l")).where("_l.words > 0")
-    held = each.groupBy("_host", "_text_key", "_l.line").agg(F.sum("_l.words").alias("words"))
-    often = held.groupBy("_host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
-    marked = held.join(often.select("_host", "line", F.lit(True).alias("often")), ["_host", "line"], "left")
-    return marked.groupBy("_host", "_text_key").agg((F.sum(F.when(F.col("often"), F.col("words")).otherwise(0)) / F.sum("words")).alias("shared"))
+    each = docs.select(*_own_place(docs, text, host), F.explode(hashed).alias("_l")).where("_l.words > 0")
+    held = stored(each.select("_host", "_text_key", "_l.line").distinct(), "host-lines")
+    # Stored, so that the join can split a line that most documents of a host have.
+    often = stored(held.groupBy("_host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents), "shared-lines")
+    return held.join(often, ["_host", "line"]).groupBy("_host", "_text_key").agg(F.collect_set("line").alias("_shared"))
+
+
+def without_shared_lines(docs: DataFrame, text: str = "text", host: str = "source", least_documents: int = 10) -> DataFrame:
+    """``docs`` without the lines that many documents of their host share (see ``shared_lines``).
+    Null texts stay null; repeated rows stay and are treated alike."""
+    shared = shared_lines(docs, text, host, least_documents)
+    own_host, own_key = _own_place(docs, text, host)
+    own = docs.withColumn("_own_host", own_host).withColumn("_own_key", own_key)
+    both = own.join(shared, (own["_own_host"] == shared["_host"]) & (own["_own_key"] == shared["_text_key"]), "left")
+    left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_shared", F.xxhash64(_normal(x))))
+    cleaned = F.when(F.col("_shared").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+    return both.select(*[cleaned.alias(c) if c == text else F.col(c) for c in docs.columns])
 
 
 def judge_quality(
@@ -95,24 +110,23 @@ def judge_quality(
     text: str = "text",
     host: str = "source",
     least_documents: int = 10,
+    least_words: int = 50,
     most_shared: float = 0.7,
 ) -> DataFrame:
-    """``docs`` without the text, with ``text_counts``, ``shared``, ``base_failed`` and ``kept``.
-
-    ``base_failed``: fewer than 50 words, or over half of the words in repeated windows.
-    ``shared``: the share of words that goes with the lines over the limit, see
-    ``shared_lines``. ``kept``: neither failed nor left with too little, ``shared`` being
-    over ``most_shared``. Null texts count as empty, null hosts as one host; repeated rows
-    stay and are judged alike.
+    """``docs`` with the text as ``without_shared_lines`` leaves it, and with ``text_counts`` of
+    the whole text, ``base_failed``, ``kept`` and ``shared``.
+
+    ``base_failed``: fewer than ``least_words`` words, or over half of them in repeated windows.
+    ``shared``: the share of words that goes with the shared lines. ``kept``: neither failed nor
+    depleted, with fewer than ``least_words`` words left or ``shared`` over ``most_shared``.
+    Null texts count as empty, null hosts as one host; repeated rows stay and are judged
+    alike; an empty table gives an empty one.
     """
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    kept = [c for c in docs.columns if c not in (text, *made, "shared", "base_failed", "kept")]
-    own = docs.select(*kept, text, F.coalesce(F.col(host), F.lit("")).alias("_own_host"), text_key(text).alias("_own_key"))
-    counts = text_counts(own, text).drop(text)
-    shared = shared_lines(docs, text, host, least_documents)
-    judged = counts.join(shared, (counts["_own_host"] == shared["_host"]) & (counts["_own_key"] == shared["_text_key"]), "left")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    lost = F.coalesce("shared", F.lit(0.0))
-    return judged.select(
-        *kept, *made, lost.alias("shared"), failed.alias("base_failed"), (~failed & (lost <= most_shared)).alias("kept")
-    )
+    given = docs.drop(*made, "base_failed", "kept", "shared")
+    counted = without_shared_lines(text_counts(given, text), text, host, least_documents)
+    words_left = F.size(words_of(F.coalesce(F.col(text), F.lit(""))))
+    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = counted.withColumn("_left", words_left).withColumn("shared", F.when(F.col("n_words") > 0, 1 - F.col("_left") / F.col("n_words")).otherwise(0.0))
+    kept = ~failed & (F.col("_left") >= least_words) & (F.col("shared") <= most_shared)
+    return judged.select(*given.columns, *made, failed.alias("base_failed"), kept.alias("kept"), "shared")

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import add_columns, stored
 from vitrine.llm.wordpieces import word_ids
 
-_BUCKETS = 64
+#: Pieces of one length that one task numbers, about.
+PIECES_AT_ONCE = 50_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, most: int, text: str = "text", keep_ids: bool = False) -> DataFrame:
@@ -191,16 +192,19 @@ def pack(pieces: DataFrame, most: int, order: list[str]) -> DataFrame:
     ``most`` rows at the most, and returns a plan bounded by it.
     """
     spark = pieces.sparkSession
-    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(_BUCKETS)).cast("int"))
+    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    common = [(length, n // PIECES_AT_ONCE + 1) for length, n in histogram.items() if n > PIECES_AT_ONCE]
+    buckets = F.broadcast(spark.createDataFrame(common, "length bigint, _buckets bigint"))
+    bucket = F.pmod(F.xxhash64(*order), F.coalesce("_buckets", F.lit(1)))
+    dealt = pieces.join(buckets, "length", "left").withColumn("_bucket", bucket).drop("_buckets")
     counts = dealt.groupBy("length", "_bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("length", "_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first"))
-    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = spark.createDataFrame(
         plan_packing(histogram, most), "_length bigint, _from bigint, _to bigint, _sequence bigint, offset bigint"
     )
     within = Window.partitionBy("length", "_bucket").orderBy(*order)
-    ranked = dealt.withColumn("_nth", F.row_number().over(within) - 1).join(F.broadcast(firsts), ["length", "_bucket"])
+    ranked = dealt.withColumn("_nth", F.row_number().over(within) - 1).join(firsts, ["length", "_bucket"])
     rank = F.col("_first") + F.col("_nth")
     placed = ranked.join(F.broadcast(places), (F.col("length") == F.col("_length")) & (rank >= F.col("_from")) & (rank < F.col("_to")))
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]

@@ -43,12 +43,26 @@ _LAYOUTS = {
     "card": re.compile(r"[0-9]{15,16}|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"),
     "phone": re.compile(r"(?:\+?[0-9]{1,3}[ .-])?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}"),
 }
-#: First digits of card issuers, common calling codes, and top-level domains.
+#: Top-level domains besides the two-letter ones of countries.
+_DOMAINS = (
+    "com org net edu gov mil int info biz name pro aero coop jobs mobi museum travel tel cat asia post app dev cloud online site "
+    "store shop blog tech space website agency company digital email network solutions systems media news world life live today "
+    "group team work works school academy university bank finance legal health care club design studio photo art music"
+).split()
+#: First digits of card numbers by issuer (the networks' published ranges).
+_ISSUERS = (
+    r"4|5[1-5]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|3[47]|30[0-5]|3095|3[689]|35(?:2[89]|[3-8])|6011|64[4-9]|65|62|220[0-4]|50|5[6-8]|6304|67"
+)
+#: International calling codes, by world zone, and the 0 of numbers within a country.
+_CALLING_CODES = (
+    r"0|1|2(?:0|1[1-368]|2|3|4|5[0-8]|6[0-9]|7|9[0178])|3(?:[0-469]|5|7[0-8]|8[0-25-79])|4(?:[013-9]|2[013])|5(?:0|[1-8]|9)|6(?:[0-6]|7[02-9]|8|9[0-2])"
+    r"|7|8(?:[1246]|5[02356]|8[06])|9(?:[0-58]|6[0-8]|7[0-7]|9[2-68])"
+)
 _KNOWN = {
-    "email": re.compile(r".*\b(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$", re.I | re.S),
+    "email": re.compile(rf".*\b(?:{'|'.join(_DOMAINS)}|[a-z][a-z])$", re.I | re.S),
     "ip": re.compile(r"(?!0|10\.|127\.|22[4-9]|2[3-5][0-9]).*", re.S),
-    "card": re.compile(r"4|5[1-5]|2[2-7]|3[47]|6(?:011|5)"),
-    "phone": re.compile(r"\+?\(?(?:1|33|34|44|49|0)"),
+    "card": re.compile(_ISSUERS),
+    "phone": re.compile(rf"\+?\(?(?:{_CALLING_CODES})"),
 }
 _CUES = {
     "email": re.compile(r"mail|contact|kontakt|correo|write to", re.I),

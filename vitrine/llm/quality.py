@@ -6,8 +6,10 @@ representation is scored; the weights of all three are learned together from doc
 labels alone.
 
 A passage is described by how often each kind of character follows each other, which
-tells prose from shouting, symbol noise, tables and menus in any language, and by how
-much of it repeats a few characters on.
+tells prose from shouting, symbol noise, tables and menus in any language, by how much of it
+repeats a few characters on, and by which letters follow each other, which tells words from
+gibberish. Labels seldom cover gibberish, so copies of some good documents with their letters
+drawn anew are learned as bad ones.
 """
 
 from __future__ import annotations
@@ -21,15 +23,22 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import add_columns
 
 PASSAGE_BYTES = 600
-#: At most so many labelled documents are learned from: they fit on one machine.
+#: At most so many labelled documents, and so many passages of each (spread over the whole
+#: text), are learned from: they fit on one machine.
 TRAINING_DOCUMENTS = 8000
+TRAINING_PASSAGES = 40
 
 _KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".", ",;:", "!", "?", "#*", "$%&", "|", "<>", "()[]{}", "'\"")
 _KIND_OF = np.full(256, len(_KINDS), np.int64)
 for _number, _characters in enumerate(_KINDS):
     _KIND_OF[list(_characters.encode())] = _number
 _PAIRS = (len(_KINDS) + 1) ** 2
-_FEATURES = _PAIRS + 1
+#: Pairs of letters share so many features.
+_LETTER_GROUPS = 128
+_FEATURES = _PAIRS + 1 + _LETTER_GROUPS
+_LETTER_OF = np.full(256, 26, np.int64)
+for _letters in _KINDS[:2]:
+    _LETTER_OF[list(_letters.encode())] = range(26)
 #: Distances at which a passage is compared with itself: words that repeat at once match at one.
 _LAGS = range(2, 14)
 
@@ -49,15 +58,30 @@ def _encoded(data: np.ndarray) -> np.ndarray:
         passage = np.arange(pairs.size) * n // pairs.size
         counts = np.bincount(passage * _PAIRS + pairs, minlength=n * _PAIRS).reshape(n, _PAIRS)
         sizes = counts.sum(axis=1)
-        features[:, :-1] = np.sqrt(counts / sizes[:, None])
+        features[:, :_PAIRS] = np.sqrt(counts / sizes[:, None])
+        letters = _LETTER_OF[data]
+        words = np.flatnonzero((letters[:-1] < 26) & (letters[1:] < 26))
+        groups = (letters[words] * 26 + letters[words + 1]) * 37 % 677 % _LETTER_GROUPS
+        followed = np.bincount(passage[words] * _LETTER_GROUPS + groups, minlength=n * _LETTER_GROUPS).reshape(n, _LETTER_GROUPS)
+        features[:, _PAIRS + 1 :] = np.sqrt(followed / np.maximum(1, followed.sum(axis=1))[:, None])
         first = np.cumsum(sizes) - sizes
         for lag in _LAGS:
             same = np.zeros(pairs.size, np.int32)
             same[: max(0, data.size - lag)] = data[:-lag] == data[lag:]
-            np.maximum(features[:, -1], np.add.reduceat(same, first) / sizes, out=features[:, -1])
+            np.maximum(features[:, _PAIRS], np.add.reduceat(same, first) / sizes, out=features[:, _PAIRS])
     return features
 
 
+def gibberish(text: str) -> str:
+    """``text`` with each letter from A to Z replaced by a random one of its case."""
+    data = np.frombuffer(text.encode(), np.uint8).copy()
+    drawn = np.random.default_rng(data.size).integers(0, 26, data.size)
+    for first in b"aA":
+        letters = (data >= first) & (data < first + 26)
+        data[letters] = first + drawn[letters]
+    return data.tobytes().decode()
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -116,19 +140,29 @@ class AttentionScorer:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", most: int = TRAINING_DOCUMENTS) -> AttentionScorer:
     """A scorer learned from ``labels`` (``key``, ``quality`` 0 or 1): at most ``most`` rows,
-    chosen by a hash of the key. Null labels are left out; without any label every
-    document scores one half."""
+    chosen by a hash of the key, with one text for each key. Null labels are left out; without
+    any label every document scores one half."""
     chosen = labels.where("quality in (0, 1)").select(key, "quality").orderBy(F.xxhash64(F.lit("quality sample"), key), key).limit(most)
 
+    def some_passages(text: str | None) -> bytes:
+        every = encode_passages(text)
+        return every[:: -(-len(every) // TRAINING_PASSAGES)].astype(np.float16).tobytes()
+
     def task():
-        return lambda texts: ([encode_passages(t).astype(np.float16).tobytes() for t in texts],)
+        def work(texts, labels):
+            # One in four good documents is also learned as gibberish.
+            spoiled = [some_passages(gibberish(t)) if t and good and len(t) % 4 == 0 else None for t, good in zip(texts, labels, strict=True)]
+            return list(map(some_passages, texts)), spoiled
+
+        return work
 
-    known = docs.select(key, text).join(F.broadcast(chosen), key)
-    rows = add_columns(known, [text], "passages binary", task).select("passages", "quality", key).collect()
-    rows.sort(key=lambda r: r[key])
-    encoded = [np.frombuffer(r["passages"], np.float16).reshape(-1, _FEATURES) for r in rows]
+    known = docs.select(key, text).join(F.broadcast(chosen), key).groupBy(key, "quality").agg(F.min(text).alias(text))
+    rows = add_columns(known, [text, "quality"], "passages binary, spoiled binary", task).select("passages", "spoiled", "quality", key).collect()
+    rows.sort(key=lambda r: (r[key], r["quality"]))
+    learned = [(r["passages"], r["quality"]) for r in rows] + [(r["spoiled"], 0) for r in rows if r["spoiled"]]
+    encoded = [np.frombuffer(p, np.float16).reshape(-1, _FEATURES) for p, _ in learned]
     passages = np.concatenate(encoded or [np.zeros((0, _FEATURES), np.float16)]).astype(np.float32)
-    return AttentionScorer.fitted(passages, np.array([len(e) for e in encoded], int), np.array([r["quality"] for r in rows], float))
+    return AttentionScorer.fitted(passages, np.array([len(e) for e in encoded], int), np.array([good for _, good in learned], float))
 
 
 def score_quality(docs: DataFrame, scorer: AttentionScorer, text: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 """Secrets in texts: strict patterns, and other strings that look drawn at random.
 
 Assignments to telling names, access keys and long hexadecimal numbers are always reported.
-Any other long unbroken string is tested as what it could encode (decimal, hexadecimal,
+Any other long unbroken string but a number is tested as what it could encode (hexadecimal,
 base 32 or base 64):
 
 * a battery asks whether its symbols could be random ones of that alphabet: a chi-squared
@@ -40,7 +40,6 @@ _UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+")
 
 #: What a string can encode: the symbols in order of value. The first that has all of its symbols counts.
 ALPHABETS = (
-    "0123456789",
     "0123456789abcdef",
     "0123456789ABCDEF",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -93,7 +92,7 @@ def evidence(string: str, surprise: np.ndarray) -> tuple[int, float]:
     symbols than as ordinary text, and its ``randomness``. ``surprise`` holds -log p of each
     symbol after another. Text in capitals counts as ordinary too."""
     alphabet = next((a for a in ALPHABETS if set(string) <= set(a)), None)
-    if alphabet is None:
+    if alphabet is None or string.isdigit():
         return 0, 0.0
 
     def text_surprise(s: str) -> float:

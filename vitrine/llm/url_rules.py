@@ -17,8 +17,17 @@ from pyspark.sql import functions as F
 _APART = "[^\\p{L}\\p{N}]+"
 _COLUMNS = "rule string, pattern string, tokens array<string>, verdict string, site boolean"
 
-#: Words of adult, gambling and spam addresses; an address with one of them is blocked.
-BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "escort", "gambling", "jackpot", "payday", "pills", "porn", "slots", "spam", "viagra", "xxx")
+#: Words and phrases of adult, gambling, piracy and spam addresses; an address with one of them is blocked.
+BLOCKED_WORDS = (
+    "adult", "adult dating", "erotic", "escort", "escorts", "fetish", "hentai", "hookup", "live sex", "milf", "nsfw", "nude", "nudes", "porn", "porno",
+    "sex cams", "sex chat", "sex videos", "xxx",
+    "bets", "betting odds", "bingo bonus", "blackjack", "bookmaker", "casino", "casinos", "free spins", "gambling", "jackpot", "online poker", "poker bonus",
+    "roulette", "slots", "sports betting",
+    "crack download", "cracked", "free movies", "full movie free", "keygen", "movie torrent", "nulled", "serial key", "torrents", "warez",
+    "ads", "binary options", "buy backlinks", "buy followers", "cheap pills", "cheap viagra", "cialis", "clickbait", "crypto giveaway", "diet pills",
+    "earn money fast", "essay writing service", "fake id", "free gift card", "get rich quick", "instant loan", "levitra", "make money online", "miracle cure",
+    "no credit check", "payday", "payday loan", "pharmacy online", "pills", "replica watches", "spam", "viagra", "weight loss pills", "work from home jobs",
+)
 
 
 def site_rule(rule: str, verdict: str) -> tuple:
@@ -28,9 +37,11 @@ def site_rule(rule: str, verdict: str) -> tuple:
     return rule, rf"^(?:[^/]*\.)?{re.escape(host.lower())}/{re.escape(path)}", [t for t in whole if t], verdict, True
 
 
-def word_rule(word: str, verdict: str = "block") -> tuple:
-    """A rule on one lower-case word anywhere in the address."""
-    return word, rf"(?iu)(?<![\p{{L}}\p{{N}}]){re.escape(word)}(?![\p{{L}}\p{{N}}])", [word], verdict, False
+def word_rule(words: str, verdict: str = "block") -> tuple:
+    """A rule on lower-case words that follow each other anywhere in the address."""
+    tokens = words.split(" ")
+    phrase = "[^\\p{L}\\p{N}]+".join(map(re.escape, tokens))
+    return words, rf"(?iu)(?<![\p{{L}}\p{{N}}]){phrase}(?![\p{{L}}\p{{N}}])", tokens, verdict, False
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple]) -> DataFrame:
@@ -54,7 +65,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
 
     The longest site rule that fits gives ``rule`` and the verdict. Without one, a word
     rule that fits gives ``word`` and the verdict (``block`` before others); else it is
-    ``allow``. Null URLs and those without ``://`` have an empty host and path and are
+    ``allow``. An empty table gives an empty one. Null URLs and those without ``://`` have an empty host and path and are
     allowed. Columns of ``pages`` with these names are replaced; repeated rows stay.
     """
     host, path = host_and_path(F.col(url))

@@ -20,6 +20,8 @@ _UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or
 _BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(_UNPRINTED)}
 #: Below this character, lower-casing is the same everywhere and letters are composed.
 _LATIN_END = "ɐ"
+#: The one letter whose lower case ends in a combining mark, which goes with what follows.
+_LEAVES_A_MARK = "İ"
 
 
 class WordIds(dict):
@@ -33,7 +35,7 @@ class WordIds(dict):
         self.lower_cases = '"Lowercase"' in tokenizer_json
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha() and word[-2] != _LEAVES_A_MARK:
             ids = self[word[:-1]] + self[word[-1]]
         elif self.lower_cases and word.isalpha() and max(word) < _LATIN_END:
             if not word.islower():
