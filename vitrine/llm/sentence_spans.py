@@ -2,8 +2,8 @@
 
 For every sentence, the shortest runs of at least two sentences that start and that end
 with it and hold enough words are hashed, so the same passage gives the same hashes wherever
-it stands. (A sentence that could be a run of its own is cut into clauses first, in every
-text alike.) Hashes that occur more than once are found by one global aggregation; every run
+it stands. (A sentence long enough for two such runs is cut into clauses first, in every text
+alike.) Hashes that occur more than once are found by one global aggregation; every run
 but the first of its kind is cut out, and the runs slide by one sentence, so together they
 cover the repeated passage from its first sentence to its last.
 """
@@ -27,12 +27,12 @@ _WORD = re.compile(r"\S+\s*")
 
 
 def _parts(text: str, words: int) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and words of each sentence. One of ``words`` words or more is cut at its
-    commas and colons, and what is still as long after every ``words`` // 2 words."""
+    """Start, end and words of each sentence. One of twice ``words`` words or more is cut at
+    its commas and colons, and what is still as long after every ``words`` words."""
 
     def cut(start: int, end: int, marks: list[re.Pattern]) -> Iterator[tuple[int, int, list[str]]]:
         found = text[start:end].split()
-        if len(found) < words:
+        if len(found) < 2 * words:
             yield start, end, found
         elif marks:
             at = start
@@ -42,11 +42,15 @@ def _parts(text: str, words: int) -> Iterator[tuple[int, int, list[str]]]:
             yield from cut(at, end, marks[1:])
         else:
             ends = [m.end() for m in _WORD.finditer(text, start, end)]
-            places = [start, *ends[words // 2 - 1 : -1 : words // 2], end]
+            places = [start, *ends[words - 1 : -1 : words], end]
             for a, b in zip(places, places[1:], strict=False):
                 yield a, b, text[a:b].split()
 
-    yield from cut(0, len(text), [_END, _CLAUSE_END]) if len(text.split()) >= words else ()
+    at = 0
+    for m in _END.finditer(text):
+        yield from cut(at, m.end(), [_CLAUSE_END])
+        at = m.end()
+    yield from cut(at, len(text), [_CLAUSE_END])
 
 
 def sentence_spans(text: str | None, words: int) -> list[tuple[int, int, bytes]]:
