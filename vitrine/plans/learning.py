@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import clip, log_loss_term, row_sum, sigmoid, utc_day
 from vitrine.functions.text import canonical_level, strip_blanks
-from vitrine.operators import embed, metrics, models, split
+from vitrine.operators import embed, factorization, metrics, models, split
 from vitrine.operators.features import CUSTOMER_FEATURES, CUSTOMER_TYPES, REGIONS, interaction_name
 from vitrine.operators.hierarchy import ActionTree
 from vitrine.plans.base import SCORED_VERSION, SEED, evaluation, firsts, live_profiles, steps
@@ -285,17 +285,20 @@ def _fm_val_loss(spark, data: DataFrame, factor_size: int, step_size: float, reg
     return params, float(loss)
 
 
+#: How strongly the parameters of an id are held at zero; chosen on 'val'.
+FM_PRECISIONS = (3.0, 10.0, 30.0)
+
+
 def fm_training(spark: SparkSession, table_dir: str, version: str = "fm_trained") -> DataFrame:
-    """Train an FM click model on 'train' (step size chosen on 'val') and write its
+    """Train an FM click model on 'train' (the precision chosen on 'val') and write its
     parameters as a versioned table in the stored layout."""
-    data = checkpointed(fm_frames(spark, table_dir))
-    best = None
-    for step in (0.05, 0.1):
-        params, loss = _fm_val_loss(spark, data, 8, step, FM_WEIGHT_DECAY, 60, version)
-        if best is None or loss < best[1]:
-            best = (params, loss)
+    rows = factorization.ready_rows(fm_frames(spark, table_dir).where("split <> 'test'"), FM_FIELDS, "clicked")
+    data = rows.select("split", "_label", "_weight", *(f"code_{f}" for f in FM_FIELDS), (F.col("split") == "val").alias("_val"))
+    data = checkpointed(data)
+    machine = factorization.first_fit(data, FM_FIELDS, learned="split = 'train'", models=len(FM_PRECISIONS), precision=FM_PRECISIONS)
+    machine, _, losses = factorization.fit(data, machine, check="_val")
     path = os.path.join(run_dir(spark, "fm_parameters"), f"model_version={version}")
-    best[0].write.mode("overwrite").parquet(path)
+    machine.table(spark, int(losses.argmin())).drop("precision").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("field", "id", "w", "v", F.lit(version).alias("model_version"))
 
 
