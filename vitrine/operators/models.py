@@ -33,6 +33,11 @@ from vitrine.session import checkpointed
 from vitrine.sources import store
 
 
+#: The penalty of the fits that calibrate class probabilities: with little signal they should
+#: come out near the overall shares.
+CALIBRATION_PENALTY = 0.5
+
+
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(
         df.select("*", *[F.col(c).cast("double").alias(f"_x_{c}") for c in cols]).drop(*cols).select(
@@ -104,7 +109,7 @@ def out_of_fold_multiclass(
             *df.columns, "_label", "_fold", *[F.log(F.greatest(F.coalesce(F.get(probability, i), F.lit(0.0)), F.lit(floor))).alias(c) for i, c in enumerate(logs)]
         )
         scored = assemble(checkpointed(scored), logs)
-        calibration = lr.fit(scored.where(known & (F.col("_fold") == held[1])))
+        calibration = lr.copy({lr.regParam: CALIBRATION_PENALTY}).fit(scored.where(known & (F.col("_fold") == held[1])))
         parts.append(calibration.transform(scored.where(F.col("_fold") == fold)).select(*df.columns, probability.alias("_p")))
     floored = [F.greatest(F.lit(floor), F.coalesce(F.get("_p", i), F.lit(0.0))) for i in range(n)]
     total = row_sum(floored)

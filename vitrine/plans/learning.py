@@ -122,16 +122,17 @@ def fit_outcome_models(spark: SparkSession, table_dir: str, save_dir: str | None
     rows, design = outcome_rows(spark, table_dir, tree)
     shared = models.assemble(rows, design).select("features", "weight", *PURCHASE_COLUMNS)
     shared = checkpointed(shared)
-    out = {}
     from pyspark.ml.classification import LogisticRegression
 
-    for p in PRODUCTS:
-        data = shared.withColumn("_label", (F.col(f"purchased_{p}") > 0).cast("double"))
+    def fitted(product: str) -> dict[str, float]:
+        data = shared.withColumn("_label", (F.col(f"purchased_{product}") > 0).cast("double"))
         model = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="weight", regParam=1e-3).fit(data)
         if save_dir:
-            model.write().overwrite().save(os.path.join(save_dir, f"product={p}"))
-        out[p] = models.coefficients(model, design)
-    return out, design
+            model.write().overwrite().save(os.path.join(save_dir, f"product={product}"))
+        return models.coefficients(model, design)
+
+    with ThreadPoolExecutor(len(PRODUCTS)) as pool:
+        return dict(zip(PRODUCTS, pool.map(fitted, PRODUCTS), strict=True)), design
 
 
 def _coefficient_rows(spark: SparkSession, coefs) -> DataFrame:
@@ -189,7 +190,7 @@ def boosted_vs_logistic_outcome(spark: SparkSession, table_dir: str, seed: int =
     calib_mask = models.fold_of("customer_id", 5, seed + 1) == 0
     gbt = GBTClassifier(
         featuresCol="features", labelCol="_label", weightCol="weight", maxIter=20, maxDepth=2, stepSize=0.1,
-        subsamplingRate=0.8, minInstancesPerNode=20, seed=seed,
+        minInstancesPerNode=20, seed=seed,
     )
     gbt_model = gbt.fit(train.where(~calib_mask))
     # Platt scaling on held-out training customers: a one-feature logistic
