@@ -176,6 +176,30 @@ def action_value_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return each.select("customer_id", "_o.action", (-F.col("_o.loss")).alias("value"), (F.col("_o.action") == F.col("_best.action")).alias("best"))
 
 
+PENALTIES = (3.0, 1.0, 0.3, 0.1, 0.01)
+#: Boosting rounds and depth of the trees.
+TREES = ((5, 1), (20, 1), (20, 2))
+PLATT_PENALTY = 0.1
+
+
+def _best_setting(estimator, settings: list[dict], train: DataFrame, seed: int, folds: int = 4):
+    """``estimator`` with the setting that has the lowest log loss on training customers that a
+    fit has not seen; of equal ones the first."""
+    fold = models.fold_of("customer_id", folds, seed)
+
+    def loss(task: tuple[int, int]) -> float:
+        setting, held = task
+        model = estimator.copy(settings[setting]).fit(train.where(fold != held))
+        term = log_loss_term(F.get(vector_prob(), 1), F.col("_label"))
+        return model.transform(train.where(fold == held)).agg(F.sum(term)).first()[0] or 0.0
+
+    tasks = [(setting, held) for setting in range(len(settings)) for held in range(folds)]
+    with ThreadPoolExecutor(8) as pool:
+        losses = list(pool.map(loss, tasks))
+    best = min(range(len(settings)), key=lambda i: (sum(x for (n, _), x in zip(tasks, losses, strict=True) if n == i), i))
+    return estimator.copy(settings[best])
+
+
 def boosted_vs_logistic_outcome(spark: SparkSession, table_dir: str, seed: int = SEED) -> DataFrame:
     """Calibrated boosted trees vs weighted logistic regression on held-out customers."""
     from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -189,22 +213,23 @@ def boosted_vs_logistic_outcome(spark: SparkSession, table_dir: str, seed: int =
     test = data.where(F.col("split") == "test")
     calib_mask = models.fold_of("customer_id", 5, seed + 1) == 0
     gbt = GBTClassifier(
-        featuresCol="features", labelCol="_label", weightCol="weight", maxIter=20, maxDepth=2, stepSize=0.1,
-        minInstancesPerNode=20, seed=seed,
+        featuresCol="features", labelCol="_label", weightCol="weight", stepSize=0.1, minInstancesPerNode=20, seed=seed,
     )
-    gbt_model = gbt.fit(train.where(~calib_mask))
+    fitting = train.where(~calib_mask)
+    gbt_model = _best_setting(gbt, [{gbt.maxIter: n, gbt.maxDepth: d} for n, d in TREES], fitting, seed + 2).fit(fitting)
     # Platt scaling on held-out training customers: a one-feature logistic
     # regression on the boosted logit, unweighted so it maps scores to the
-    # observed purchase rate; smoother than a step function on a small fold.
+    # observed purchase rate; its penalty keeps it near that rate on a small fold.
     def logit_features(df):
         p = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.get(vector_prob(), 1)))
         return models.assemble(df.select("_label", F.log(p / (1 - p)).alias("_z")), ["_z"], "_zf")
 
     calib = logit_features(gbt_model.transform(train.where(calib_mask)).drop("weight"))
-    platt = LogisticRegression(featuresCol="_zf", labelCol="_label", regParam=0.0).fit(calib)
+    platt = LogisticRegression(featuresCol="_zf", labelCol="_label", regParam=PLATT_PENALTY).fit(calib)
     gbt_test = logit_features(gbt_model.transform(test))
     gbt_test = platt.transform(gbt_test).select("_label", F.get(vector_prob(), 1).alias("score"))
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="weight", regParam=1e-3).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="weight")
+    lr = _best_setting(lr, [{lr.regParam: p} for p in PENALTIES], train, seed + 1).fit(train)
     lr_test = lr.transform(test).select("_label", F.get(vector_prob(), 1).alias("score"))
     parts = []
     for name, scored in (("boosted_calibrated", gbt_test), ("weighted_logistic", lr_test)):
