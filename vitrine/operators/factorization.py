@@ -121,6 +121,14 @@ def _offset(ids: dict[str, np.ndarray], field: str | None = None) -> int:
     return offset
 
 
+def _small_factors(ids: np.ndarray, seed: int) -> np.ndarray:
+    """Numbers of about 0.05 that depend on the id alone, not on which others there are."""
+    x = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + np.arange(1, FACTORS + 1, dtype=np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + np.uint64(seed)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((x ^ (x >> np.uint64(32))).astype(float) / 2.0**64 - 0.5) * 0.17
+
+
 def known_ids(rows: DataFrame, fields: Sequence[str]) -> dict[str, np.ndarray]:
     """The sorted distinct codes of each field in ``rows``, null left out."""
     each = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"code_{f}").cast("bigint").alias("id")) for f in fields]))
@@ -129,11 +137,12 @@ def known_ids(rows: DataFrame, fields: Sequence[str]) -> dict[str, np.ndarray]:
     return {f: np.array(sorted(r["id"] for r in pairs if r["field"] == f), np.int64) for f in fields}
 
 
-def first_fit(data: DataFrame, fields: Sequence[str], numeric: Sequence[str] = (), learned: str = "true", **options) -> Machine:
-    """A new machine for the ids and the label rate of the rows of ``data`` that the SQL
-    condition ``learned`` picks; ``options`` go to ``new_machine``."""
+def first_fit(data: DataFrame, fields: Sequence[str], numeric: Sequence[str] = (), learned: str = "true", rated: str | None = None, **options) -> Machine:
+    """A new machine for the ids of the rows of ``data`` that the SQL condition ``learned`` picks,
+    and for the label rate of those that ``rated`` picks (default: the same); ``options`` go to
+    ``new_machine``."""
     rows = data.where(learned)
-    rate = rows.agg(F.sum(F.col("_label") * F.col("_weight")) / F.sum("_weight")).first()[0]
+    rate = data.where(rated or learned).agg(F.sum(F.col("_label") * F.col("_weight")) / F.sum("_weight")).first()[0]
     return new_machine(known_ids(rows, fields), numeric, rate=0.5 if rate is None else rate, **options)
 
 
@@ -166,7 +175,9 @@ def new_machine(ids: dict[str, np.ndarray], numeric: Sequence[str] = (), models:
     factors, held at zero."""
     shape = (models, _offset(ids) + len(numeric), 1 + FACTORS)
     value = np.zeros(shape)
-    value[:, 1:, 1:] = np.random.default_rng(seed).normal(0, 0.05, shape[1:])[1:, 1:]
+    for n, (field, known) in enumerate([*ids.items(), *((f, np.zeros(1, np.int64)) for f in numeric)]):
+        own = slice(_offset(ids, field) if field in ids else shape[1] - len(numeric) + n - len(ids), None)
+        value[:, own][:, : len(known), 1:] = _small_factors(known, seed + n)
     rate = min(max(rate, 1e-4), 1 - 1e-4)
     value[:, 0, 0] = np.log(rate / (1 - rate))
     start = np.zeros(shape)
@@ -238,6 +249,8 @@ def fit(data: DataFrame, machine: Machine, passes: int = 14, learn: tuple[str, s
         cost = loss + (machine.precision * (value - machine.start) ** 2).sum(axis=(1, 2)) / 2
         following = value.copy()
         for m in range(len(value)):
+            if n >= passes and better[m] > 1:
+                continue  # done, whatever the other models still need
             if best[m] is None or cost[m] < best[m][0]:
                 pull = slope[m] + machine.precision[m] * (value[m] - machine.start[m])
                 best[m] = (cost[m], value[m], pull / (blocks * bend[m] + machine.precision[m]), bend[m], checked[m])
