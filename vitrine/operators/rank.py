@@ -43,19 +43,13 @@ def explore_or_exploit(
     a seeded random order (``explore_reason``), else the top n by score
     (``exploit_reason``). Adds ``rank`` and ``reason``."""
     explore = uniform(f"{seed}:explore", key) < F.lit(epsilon)
-    draw = uniform(f"{seed}:draw", key, item)
     order = exploit_order or [F.col(score).desc(), F.col(item).asc()]
-    c = candidates.withColumn("_explore", explore).withColumn("_draw", draw)
-    w_exploit = Window.partitionBy(key).orderBy(*order)
-    w_explore = Window.partitionBy(key).orderBy(F.col("_draw"), F.col(item))
-    c = c.withColumn(
-        "rank",
-        F.when(F.col("_explore"), F.row_number().over(w_explore)).otherwise(F.row_number().over(w_exploit)).cast("int"),
-    )
-    c = c.where(F.col("rank") <= n).withColumn(
-        "reason", F.when(F.col("_explore"), F.lit(explore_reason)).otherwise(F.lit(exploit_reason))
-    )
-    return c.drop("_explore", "_draw")
+    # The draw is null for all items of a key that exploits, so one order serves both and
+    # Spark can drop rows beyond the n-th before the shuffle.
+    draw = F.when(F.col("_explore"), uniform(f"{seed}:draw", key, item))
+    ranked = top_n(candidates.withColumn("_explore", explore), key, [draw.asc(), *order], n)
+    reason = F.when(F.col("_explore"), F.lit(explore_reason)).otherwise(F.lit(exploit_reason))
+    return ranked.withColumn("reason", reason).drop("_explore")
 
 
 def ordered_lists(

@@ -10,10 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import strip_blanks
 from vitrine.plans.encoding import _fitted
 from vitrine.plans.learning import CLICK_FEATURES, click_features
-from vitrine.plans.weighting import stabilized_ipw
-from vitrine.session import run_dir
+from vitrine.plans.weighting import impression_weights
+from vitrine.session import checkpointed, run_dir
 from vitrine.sources.inputs import FIRST_DELIVERIES_SQL, with_ctes
 from vitrine.streaming import impressions as feed
 
@@ -55,7 +56,11 @@ def stream_growing_encoder(spark: SparkSession, table_dir: str, state_dir: str |
 
 def stream_daily_partial_fit(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """Logistic click model updated once per arrival day of the streamed impressions."""
-    weights = stabilized_ipw(spark, table_dir).select("impression_id", "weight")
-    return feed.partial_fit_stream(
-        spark, table_dir, state_dir or run_dir(spark, "stream_partial_fit"), weights, click_features, CLICK_FEATURES, "clicked", PATTERN
-    )
+    def with_features(rows: DataFrame) -> DataFrame:
+        return click_features(rows).withColumn("weight_segment", F.upper(strip_blanks("customer_segment")))
+
+    # A weight belongs to a banner and a segment: a small table, worked out once for all batches.
+    shown = with_features(impression_weights(spark, table_dir))
+    weights = checkpointed(shown.groupBy("banner_id", "weight_segment").agg(F.first("weight").alias("weight")))
+    work = state_dir or run_dir(spark, "stream_partial_fit")
+    return feed.partial_fit_stream(spark, table_dir, work, weights, with_features, CLICK_FEATURES, "clicked", PATTERN)

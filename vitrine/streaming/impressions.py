@@ -235,8 +235,8 @@ def partial_fit_stream(
 ) -> DataFrame:
     """Update a logistic model once per arrival day (UTC day of first ingest_ts).
 
-    ``weights`` is (impression_id, weight); ``features_of`` adds the feature
-    columns. Days are fitted and stored in order once a later day has arrived;
+    ``features_of`` adds the feature columns; ``weights`` has a ``weight`` for each
+    combination of its other columns, which the rows then have too. Days are fitted and stored in order once a later day has arrived;
     the last day is fitted for the result when the stream has drained but not
     stored, so a restart that brings more of its rows fits it again."""
     stage = os.path.join(work_dir, "staged")
@@ -250,8 +250,10 @@ def partial_fit_stream(
         return sorted(str(r["day"]) for r in data.select("day").distinct().collect()), data
 
     def prepare(firsts: DataFrame) -> DataFrame:
-        return features_of(firsts.join(weights, "impression_id", "inner")).select(
-            "impression_id", utc_day("ingest_ts").cast("string").alias("day"), *features, label, "weight"
+        rows = features_of(firsts)
+        same = [rows[c].eqNullSafe(weights[c]) for c in weights.columns if c != "weight"]
+        return rows.join(weights, same).select(
+            rows["impression_id"], utc_day("ingest_ts").cast("string").alias("day"), *features, label, "weight"
         )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
