@@ -292,9 +292,6 @@ def isotonic_calibration(spark: SparkSession, table_dir: str) -> DataFrame:
 # ------------------------------------------------------- factorization machine
 
 FM_FIELDS = embed.FIELDS
-# adamW weight decay of the trained FM: without it the per-banner factors fit
-# the training weeks and rank later weeks worse.
-FM_WEIGHT_DECAY = 0.1
 
 
 def fm_frames(spark: SparkSession, table_dir: str) -> DataFrame:
