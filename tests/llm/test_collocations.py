@@ -56,10 +56,12 @@ def invented_rows(seed, n):
 def test_collocations_match_plain_counting(spark, monkeypatch):
     rows = invented_rows(4, 400)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, rank int").repartition(5)
-    for least, first in ((5, 2000), (40, 7)):
+    for least, first in ((5, 2000), (40, 7), (400, 5)):
         got = {tuple(r) for r in collocations.collocations(docs, least=least, first=first).collect()}
         assert got == plain_collocations(rows, least, first)
-    assert collocations.collocations(docs.limit(0)).count() == 0
+    assert collocations.collocations(docs, least=100_000).count() == 0
+    for few in (docs.limit(0), docs.where("text is null"), docs.limit(1)):
+        assert collocations.collocations(few).count() == 0
 
 
 def test_scores_beyond_64_bits_are_exact(spark):

@@ -148,7 +148,7 @@ def _text_paths(text: bytes, lang: str, shortest: int, longest: int, pairs: np.n
     order = np.argsort(part, kind="stable")
     paths, part = paths[order], part[order]
     edges = np.flatnonzero(np.diff(part, prepend=-1))
-    for start, end in zip(edges, [*edges[1:], len(part)], strict=True):
+    for start, end in zip(edges, np.append(edges, len(part))[1:], strict=True):
         yield int(part[start]), Automaton(vocabulary, paths[start:end], np.ones(end - start, np.int64))
 
 
