@@ -117,14 +117,47 @@ def test_fingerprints_and_near_duplicates(spark, small_dir):
     prints = docs.union(odd).select("doc_id", "text", spot_signatures.signatures(F.col("text")).alias("s"))
     rows = {r["doc_id"]: r for r in prints.collect()}
     assert rows[10_001]["s"] == rows[10_002]["s"] == [] and all(len(rows[i]["s"]) == 1 for i in (10_003, 10_004))
-    first = {}
-    for i in sorted(rows):
-        first.setdefault(tuple(rows[i]["s"]), i)
-    sets = {i: set(s) for s, i in first.items() if s}
-    wanted = {(a, b) for a in sets for b in sets if a < b and plain_likeness(sets[a], sets[b]) >= 0.6}
-    got = spot_signatures.near_duplicates(prints, "doc_id", "s", 0.6).collect()
-    assert wanted and {(r["a"], r["b"]) for r in got} == wanted
-    assert all(abs(r["likeness"] - plain_likeness(sets[r["a"]], sets[r["b"]])) < 1e-9 for r in got)
+    sets = {i: set(r["s"]) for i, r in rows.items()}
+    compared = prints.select(F.col("doc_id").alias("a"), F.col("s").alias("s_a")).where("a < 60")
+    compared = compared.crossJoin(prints.select(F.col("doc_id").alias("b"), F.col("s").alias("s_b")))
+    for r in compared.select("a", "b", spot_signatures.likeness(F.col("s_a"), F.col("s_b")).alias("likeness")).collect():
+        assert abs(r["likeness"] - plain_likeness(sets[r["a"]], sets[r["b"]])) < 1e-9
+    for least in (0.4, 0.8):
+        got = {r["doc_id"]: r["near_group"] for r in spot_signatures.near_duplicate_groups(prints, "doc_id", "s", least).collect()}
+        assert got == plain_groups(sets, least) and len(set(got.values())) < len(got)
+
+
+def plain_groups(sets, least):
+    """The smallest id that each id reaches, all pairs compared."""
+    group = {i: i for i in sets}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and group[a] != group[b] and plain_likeness(sets[a], sets[b]) >= least:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def test_large_and_chained_groups_of_near_duplicates(spark):
+    """Random sets around a few centres and chains of sets that drift apart, many near the limit."""
+    draw = random.Random(5)
+    sets = {}
+    for centre in range(4):
+        base = draw.sample(range(3000), 60)
+        for _ in range(120):
+            sets[len(sets)] = set(base) ^ set(draw.sample(range(3000), draw.randrange(12)))
+        for _ in range(40):
+            base = base[3:] + draw.sample(range(3000), 3)
+            sets[len(sets)] = set(base)
+    for _ in range(100):
+        sets[len(sets)] = set(draw.sample(range(40), draw.randrange(1, 12)))
+    sets[len(sets)] = sets[0]
+    keys = draw.sample(range(10_000), len(sets))
+    sets = {k: sets[i] for i, k in enumerate(keys)}
+    prints = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()] + [(None, [9_999])], "id bigint, s array<int>")
+    got = {r["id"]: r["near_group"] for r in spot_signatures.near_duplicate_groups(prints, "id", "s").collect()}
+    assert got.pop(None) is None and got == plain_groups(sets, 0.8)
+    assert spot_signatures.near_duplicate_groups(prints.limit(0), "id", "s").count() == 0
 
 
 def test_a_small_edit_keeps_the_likeness_at_any_number_of_spots(spark):

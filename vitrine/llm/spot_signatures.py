@@ -4,19 +4,22 @@ A spot is a common word; its signature is the chain of the next content words. C
 words stand all over natural prose but seldom in menus and tables, so the signatures
 follow the running text. Chains without a spot join them if their own hash picks them, by
 the same rule in every text, so texts with few common words are described too. A
-fingerprint is the set of a text's signatures. Fingerprints are compared by Jaccard likeness, and sets whose sizes alone rule out a likeness are not
-compared at all: for near duplicates they are dealt into partitions by size, and only
-equal or neighbouring partitions meet. SQL expressions alone.
+fingerprint is the set of a text's signatures. Fingerprints are compared by Jaccard
+likeness, and sets whose sizes alone rule out a likeness are not compared at all: for
+near duplicates they are dealt into partitions by size, and only equal or neighbouring
+partitions meet. SQL expressions alone.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import let
+from vitrine.llm.common import let, stored
+from vitrine.llm.components import component_roots
 
 #: Common words of English, German, French and Spanish, and the bar between table cells.
 COMMON_WORDS = (
@@ -34,6 +37,9 @@ PICKED_ONE_IN = 4
 #: So many of them, the smallest by hash, are picked in any case.
 PICKED_LEAST = 10
 
+#: Signatures are counted in so many classes to tell rare ones from common ones.
+COUNTED = 1 << 18
+
 
 def signatures(text: Column, chain: int = 2) -> Column:
     """The sorted distinct signature hashes (array<int>) of a text: for each common word,
@@ -80,20 +86,69 @@ def fingerprint_text(signature_set: Column) -> Column:
     return F.array_join(signature_set.cast("array<string>"), " ")
 
 
-def near_duplicates(prints: DataFrame, key: str, signature_set: str, least: float = 0.8) -> DataFrame:
-    """Pairs of different signature sets with a likeness of at least ``least``: ``a``, ``b``
-    (the smallest ``key`` of each set's rows, a < b) and ``likeness``.
+def _commonness(sets: DataFrame) -> Column:
+    """For each of ``COUNTED`` classes of signatures, the logarithm of how often they come in ``sets``."""
+    counted = sets.select(F.explode("set").alias("s")).groupBy(F.pmod("s", F.lit(COUNTED)).alias("at")).count()
+    levels = [0] * COUNTED
+    for row in counted.select("at", F.floor(F.log2("count")).cast("int").alias("level")).collect():
+        levels[row["at"]] = row["level"]
+    return F.from_json(F.lit(json.dumps(levels)), "array<int>")
 
-    Equal sets are merged first. Sets are dealt by the logarithm of their size, so alike
-    ones are in equal or neighbouring partitions. Of sets this alike, at least one of the
-    first few signatures in hash order is common, so only those meet in the join.
-    """
-    sets = prints.where(F.size(signature_set) > 0).groupBy(F.col(signature_set).alias("set")).agg(F.min(key).alias("id"))
-    size = F.size("set")
+
+def _meetings(sets: DataFrame, least: float) -> DataFrame:
+    """``id`` and ``size`` of each of ``sets`` at every ``meeting``: one for each of its rarest
+    signatures and each of the two size classes where sets as alike as ``least`` can be."""
+    levels, size = _commonness(sets), F.size("set")
+    ranked = F.array_sort(F.transform("set", lambda s: F.get(levels, F.pmod(s, F.lit(COUNTED))).cast("bigint") * (1 << 32) + s))
+    rarest = F.slice(ranked, F.lit(1), (size - F.ceil(size * least - 1e-9) + 1).cast("int"))
     part = F.floor(F.log(size.cast("double")) / -math.log(least) + 1e-9)
-    first = F.slice("set", 1, (size - F.ceil(size * least - 1e-9) + 1).cast("int"))
-    dealt = sets.select("id", "set", part.alias("part"), F.explode(first).alias("signature"))
-    smaller = dealt.select(F.col("id").alias("i"), F.col("set").alias("s"), "signature", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
-    met = smaller.join(dealt, ["signature", "part"]).where((F.size("s") < size) | ((F.size("s") == size) & (F.col("i") < F.col("id"))))
-    pairs = met.select("i", "id", likeness(F.col("s"), F.col("set"), least).alias("likeness")).where(F.col("likeness") >= least)
-    return pairs.select(F.least("i", "id").alias("a"), F.greatest("i", "id").alias("b"), "likeness").distinct()
+    dealt = sets.where(size > 0).select("id", size.alias("size"), part.alias("part"), F.explode(rarest).alias("signature"))
+    return dealt.select("id", "size", F.explode(F.array(*[F.xxhash64("signature", F.col("part") + i) for i in (0, 1)])).alias("meeting"))
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets have a likeness of ``least``."""
+    first, second = (sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in ("a", "b"))
+    both = pairs.join(first, "a").join(second, "b")
+    return both.where(likeness(F.col("set_a"), F.col("set_b"), least) >= least).select("a", "b")
+
+
+def near_duplicate_groups(prints: DataFrame, key: str, signature_set: str, least: float = 0.8) -> DataFrame:
+    """``key`` and ``near_group`` of each row of ``prints``: the smallest key that it reaches over
+    texts whose signature sets have a likeness of at least ``least``, itself included.
+
+    Equal sets are merged first. Sets are dealt by the logarithm of their size, so alike ones
+    are in equal or neighbouring classes. Of sets this alike, at least one of the few rarest
+    signatures is common, so only sets that share one of these meet. Each is compared with
+    the smallest id of most of its meetings, which links a large group of copies without
+    its pairs; after that, only sets that aren't linked yet are compared with the others they meet.
+
+    Texts without signatures are one group. Keys should be unique: rows that repeat one come
+    once each, with the group of their own text. A set all of whose keys are null has a null
+    group. An empty table gives an empty one.
+    """
+    rows = stored(prints.select(F.col(key).alias("key"), F.col(signature_set).alias("set")), "signature-sets")
+    sets = stored(rows.groupBy("set").agg(F.min("key").alias("id")), "distinct-sets")
+    known = sets.where("id is not null")
+    meetings = _meetings(known, least)
+    leaders = stored(meetings.groupBy("meeting").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last"), "leaders")
+    met = stored(meetings.join(leaders, "meeting"), "meetings")
+
+    to_leaders = met.where("id <> leader").groupBy(F.col("id").alias("b")).agg(F.mode("leader", True).alias("a"))
+    links = stored(_alike(stored(to_leaders, "pairs-with-leaders"), known, least), "links-to-leaders")
+    roots = component_roots(links)
+    for name in ("id", "leader"):
+        met = met.join(roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root")), name, "left")
+    met = stored(met.select("meeting", "id", "size", F.coalesce("id_root", "id").alias("root"), F.coalesce("leader_root", "leader").alias("main")), "linked-meetings")
+    apart = met.where("root <> main").select("meeting", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "root")])
+    fits = F.least("size", "other_size") >= least * F.greatest("size", "other_size") - 1e-9
+    rest = met.join(apart, "meeting").where((F.col("root") != F.col("other_root")) & fits)
+    rest = stored(rest.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct(), "other-pairs")
+    roots = component_roots(links.select("a", "b").union(_alike(rest, known, least)))
+
+    def digest(c: str) -> list[Column]:
+        return [F.xxhash64(c).alias("h"), F.xxhash64(F.lit(1), c).alias("i")]
+
+    groups = sets.select(F.col("id").alias("node"), *digest("set")).join(roots, "node", "left")
+    groups = stored(groups.select("h", "i", F.coalesce("root", "node").alias("near_group")), "groups")
+    return rows.select(F.col("key").alias(key), *digest("set")).join(groups, ["h", "i"]).select(key, "near_group")
