@@ -59,6 +59,14 @@ def test_private_data_is_found_and_masked(spark):
     assert private_data.find_private_data(docs.limit(0)).count() == 0
 
 
+def test_private_data_is_counted_by_kind(spark, tmp_path):
+    # Invented addresses and numbers.
+    texts = ["a@b.example c@d.example e@f.example 10.1.2.3 and 10.1.2.4", "4539 1488 0343 6467", "+1 (212) 555-0188", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.private_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in rows] == [(3, 2, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0)]
+
+
 def test_estimated_truth_follows_reliable_votes():
     counts = {(2, True, "yyy-pfl"): 500, (2, False, "yyy-pfl"): 20, (2, False, "nnn-pfl"): 300, (2, False, "ynn-pfl"): 40}
     truth = private_data.estimate_truth(counts)

@@ -62,6 +62,11 @@ def repeated_line_chunks(spark: SparkSession, table_dir: str) -> DataFrame:
     return line_chunks.remove_repeated_chunks(read_table(spark, table_dir, "documents").select("doc_id", "text"))
 
 
+def _strict_count(spans: str, kind: int) -> Column:
+    """How many strict spans of one kind a row has."""
+    return F.size(F.filter(spans, lambda s: s["strict"] & (s["kind"] == kind))).cast("bigint")
+
+
 def private_data_spans(spark: SparkSession, table_dir: str) -> DataFrame:
     """Personal data in every document: strict matches per kind and a digest of them, and all
     spans as ``kind:start:end``."""
@@ -72,10 +77,7 @@ def private_data_spans(spark: SparkSession, table_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
     strict = F.filter("private", lambda s: s["strict"])
-    counts = [
-        F.size(F.filter("private", lambda s, n=n: s["strict"] & (s["kind"] == n))).cast("bigint").alias(f"n_{kind}")
-        for n, kind in enumerate(private_data.KINDS)
-    ]
+    counts = [_strict_count("private", n).alias(f"n_{kind}") for n, kind in enumerate(private_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("private")).alias("spans"))
 
 
