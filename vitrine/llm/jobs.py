@@ -90,10 +90,7 @@ def secret_spans(spark: SparkSession, table_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("secrets", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{kind}")
-        for n, kind in enumerate(secret_scan.KINDS[:-1])
-    ]
+    counts = [_strict_count("secrets", n).alias(f"n_{kind}") for n, kind in enumerate(secret_scan.KINDS[:-1])]
     strict = F.filter("secrets", lambda s: s["strict"])
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
