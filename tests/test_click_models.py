@@ -41,6 +41,18 @@ def test_gradients_are_slopes_of_the_loss(spark):
     assert (bend >= 0).all() and not slope[0, 0, 1:].any()
 
 
+def test_rows_alike_are_learned_as_one(spark):
+    rows = invented_rows(spark).withColumns({"x_age": F.round("x_age"), "part": F.col("code_banner_id") % 2})
+    machine = factorization.first_fit(rows, FIELDS, ["age"])
+    known = factorization.tallied(rows, machine.inputs, {"all": "true", "odd": "part = 1"}).cache()
+    assert known.count() < rows.count()
+    both = factorization.pass_sums(known, machine, [factorization.tally("all")], factorization.tally("odd"))
+    for got, wanted in zip(both[:3], factorization.pass_sums(rows, machine)[:3], strict=True):
+        assert np.allclose(got, wanted)
+    odd = rows.where("part = 1")
+    assert np.isclose(both[3][0], factorization.pass_sums(odd, machine)[2][0] / odd.count())
+
+
 def test_stored_parameters_score_as_the_machine_does(spark):
     data = invented_rows(spark).withColumn("row", F.monotonically_increasing_id())
     machine, _, _ = factorization.fit(data, factorization.first_fit(data, FIELDS, ["age"]), passes=4)

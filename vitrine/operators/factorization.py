@@ -11,7 +11,7 @@ precision.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -137,12 +137,33 @@ def known_ids(rows: DataFrame, fields: Sequence[str]) -> dict[str, np.ndarray]:
     return {f: np.array(sorted(r["id"] for r in pairs if r["field"] == f), np.int64) for f in fields}
 
 
-def first_fit(data: DataFrame, fields: Sequence[str], numeric: Sequence[str] = (), learned: str = "true", rated: str | None = None, **options) -> Machine:
+def tallied(rows: DataFrame, inputs: Sequence[str], parts: dict[str, str]) -> DataFrame:
+    """``rows`` (see ``ready_rows``) with those that are alike in all ``inputs`` as one, which a
+    model learns the same from.
+
+    For each name in ``parts`` and its SQL condition, ``_weight_{name}`` is the total weight and
+    ``_label_{name}`` the mean label of the rows that fulfil it. Rows are dealt by the order
+    of their inputs, so a task meets few of the ids of the first one."""
+    sums = []
+    for name, condition in parts.items():
+        weight = F.when(F.expr(condition), F.col("_weight")).otherwise(0.0)
+        sums += [F.sum(weight).alias(f"_weight_{name}"), F.sum(weight * F.col("_label")).alias(f"_label_{name}")]
+    means = {f"_label_{n}": F.when(F.col(f"_weight_{n}") > 0, F.col(f"_label_{n}") / F.col(f"_weight_{n}")).otherwise(0.0) for n in parts}
+    return rows.groupBy(*inputs).agg(*sums).withColumns(means).repartitionByRange(*inputs)
+
+
+def tally(name: object) -> tuple[str, str]:
+    """The label and weight columns that ``tallied`` made for a part."""
+    return f"_label_{name}", f"_weight_{name}"
+
+
+def first_fit(data: DataFrame, fields: Sequence[str], numeric: Sequence[str] = (), learned: str = "true", rated: tuple[str, str] = ("_label", "_weight"), **options) -> Machine:
     """A new machine for the ids of the rows of ``data`` that the SQL condition ``learned`` picks,
-    and for the label rate of those that ``rated`` picks (default: the same); ``options`` go to
+    and for their mean label by the label and weight columns ``rated``; ``options`` go to
     ``new_machine``."""
     rows = data.where(learned)
-    rate = data.where(rated or learned).agg(F.sum(F.col("_label") * F.col("_weight")) / F.sum("_weight")).first()[0]
+    label, weight = rated
+    rate = rows.agg(F.try_divide(F.sum(F.col(label) * F.col(weight)), F.sum(weight))).first()[0]
     return new_machine(known_ids(rows, fields), numeric, rate=0.5 if rate is None else rate, **options)
 
 
@@ -194,44 +215,94 @@ def ready_rows(rows: DataFrame, fields: Sequence[str], label: str, weight: str |
     return rows.withColumns({**codes, "_label": F.col(label).cast("double"), "_weight": F.col(weight) if weight else F.lit(1.0)})
 
 
-def pass_sums(data: DataFrame, machine: Machine, learn: tuple[str, str] | None = None, check: str | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _sums_by_slot(known: Machine, model: int, used: np.ndarray, codes: list[np.ndarray], numbers: list[np.ndarray], curved: bool) -> tuple[np.ndarray, Callable]:
+    """The logit of each row, and a function from the rows' slopes and curvatures in the logit
+    to those in the parameters of the slots ``used``. ``codes`` are places in ``used``, 0 for
+    unknown ids; the slots of ``numbers`` are the last ones.
+
+    A factor's slope in a row is the sum of the row's factors less its own, so sums over rows of
+    the former are enough, and no table of rows, fields and factors is needed."""
+    value = known.value[model][used]
+    factors = value[:, 1:]
+    table = np.column_stack([value[:, 0], (factors**2).sum(axis=1), factors])
+    table[0] = 0
+    rows = np.zeros((len(codes[0]), table.shape[1]))
+    for places in codes:
+        rows += table[places]
+    for x, own in zip(numbers, table[len(table) - len(numbers) :], strict=True):
+        rows += np.column_stack([x, x * x, *[x] * factors.shape[1]]) * own
+    sums = np.ascontiguousarray(rows[:, 2:].T)
+    logit = value[0, 0] + rows[:, 0] + ((sums**2).sum(axis=0) - rows[:, 1]) / 2
+
+    def by_slot(off: np.ndarray, bend: np.ndarray) -> np.ndarray:
+        def added(weights: np.ndarray) -> np.ndarray:
+            return sum(np.bincount(places, weights, len(used)) for places in codes)
+
+        width = value.shape[1]
+        out = np.zeros((len(used), 2 * width))
+        out[:, 0] = added(off)
+        if curved:
+            out[:, width] = added(bend)
+        for k, total in enumerate(sums):
+            own = factors[:, k]
+            out[:, k + 1] = added(off * total) - own * out[:, 0]
+            if curved:
+                bent = bend * total
+                out[:, width + k + 1] = np.maximum(0, added(bent * total) - 2 * own * added(bent) + own**2 * out[:, width])
+        for slot, x in enumerate(numbers, len(used) - len(numbers)):
+            slopes = np.vstack([x, x * (sums - x * factors[slot][:, None])])
+            out[slot] = np.concatenate([slopes @ off, slopes**2 @ bend])
+        out[0] = 0
+        out[0, 0], out[0, width] = off.sum(), bend.sum()
+        return out
+
+    return logit, by_slot
+
+
+def pass_sums(
+    data: DataFrame, machine: Machine, learn: Sequence[tuple[str, str]] | None = None, check: tuple[str, str] | None = None, curved: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Gradient and curvature of each parameter, and for each model the log loss of the rows
     it learns from and the mean one of those it is checked on.
 
-    ``learn`` names the columns with the first and the last model that learn from a row (default:
-    all do). Rows with ``check`` true only count for the check."""
+    ``learn`` names the label and weight columns of each model (default: ``_label`` and
+    ``_weight`` for all), ``check`` those of the check. Without ``curved`` only the bias and
+    numeric fields have a curvature."""
     models, slots_of_model, width = machine.value.shape
-    shipped = data.sparkSession.sparkContext.broadcast(machine)
-    columns = [*machine.inputs, "_label", "_weight", *(learn or ()), *([check] if check else [])]
+    shipped = data.sparkSession.sparkContext.broadcast(replace(machine, start=machine.value[:0], precision=machine.value[:0]))
+    learn = learn or [("_label", "_weight")] * models
+    tallies = list(dict.fromkeys(c for pair in (*learn, *([check] if check else [])) for c in pair))
 
     def add(arrays: list[np.ndarray], total: np.ndarray) -> None:
         known = shipped.value
         n = len(known.inputs)
-        slots, values = known.places(arrays[:n])
-        label, weight = arrays[n], arrays[n + 1]
-        first, last = arrays[n + 2 : n + 4] if learn else (np.zeros(len(label)), np.full(len(label), models))
-        held = arrays[-1].astype(bool) if check else np.zeros(len(label), bool)
-        for model in range(models):
-            logit, parts, sums = known.logits(model, slots, values)
-            loss = np.logaddexp(0, logit) - label * logit
-            own = weight * ((first <= model) & (model <= last) & ~held)
+        slots, _ = known.places(arrays[:n])
+        met = np.zeros(slots_of_model, bool)
+        met[slots] = True
+        met[0] = True
+        met[slots_of_model - len(known.numeric) :] = True
+        used, place = np.flatnonzero(met), np.cumsum(met) - 1
+        codes = [place[slots[:, i]] for i in range(len(known.ids))]
+        column = dict(zip(tallies, arrays[n:], strict=True))
+        for model, (label, weight) in enumerate(learn):
+            y, own = column[label], column[weight]
+            if not check and not own.any():
+                continue
+            logit, by_slot = _sums_by_slot(known, model, used, codes, arrays[len(known.ids) : n], curved)
+            soft = np.logaddexp(0, logit)
             out = total[model * (slots_of_model + 1) :][: slots_of_model + 1]
-            out[-1, :4] += (own * loss).sum(), own.sum(), loss[held].sum(), held.sum()
-            p = 1 / (1 + np.exp(-logit))
-            off, bend = own * (p - label), own * p * (1 - p)
-            out[0, 0] += off.sum()
-            out[0, width] += bend.sum()
-            places = slots.ravel()
-            for k in range(width):
-                slope = values if k == 0 else values * (sums[:, None, k - 1] - parts[:, :, k - 1])
-                out[:, k] += np.bincount(places, (off[:, None] * slope).ravel() * (places > 0), len(out))
-                out[:, width + k] += np.bincount(places, (bend[:, None] * slope**2).ravel() * (places > 0), len(out))
-
-    total = matrix_sums(data, columns, (models * (slots_of_model + 1), 2 * width), add).reshape(models, slots_of_model + 1, 2 * width)
-    return total[:, :-1, :width], total[:, :-1, width:], total[:, -1, 0], total[:, -1, 2] / np.maximum(1, total[:, -1, 3])
-
-
-def fit(data: DataFrame, machine: Machine, passes: int = 14, learn: tuple[str, str] | None = None, check: str | None = None) -> tuple[Machine, np.ndarray, np.ndarray]:
+            out[-1, :2] += own @ (soft - y * logit), own.sum()
+            if check:
+                out[-1, 2:4] += column[check[1]] @ (soft - column[check[0]] * logit), column[check[1]].sum()
+            p = np.exp(logit - soft)
+            out[used] += by_slot(own * (p - y), own * p * (1 - p))
+
+    total = matrix_sums(data, [*machine.inputs, *tallies], (models * (slots_of_model + 1), 2 * width), add).reshape(models, slots_of_model + 1, 2 * width)
+    shipped.unpersist()
+    return total[:, :-1, :width], total[:, :-1, width:], total[:, -1, 0], total[:, -1, 2] / np.maximum(1e-12, total[:, -1, 3])
+
+
+def fit(data: DataFrame, machine: Machine, passes: int = 14, learn: Sequence[tuple[str, str]] | None = None, check: tuple[str, str] | None = None) -> tuple[Machine, np.ndarray, np.ndarray]:
     """The machine after up to ``passes`` passes over ``data`` (see ``ready_rows``), its curvature,
     and the mean log loss of each model on the rows to check.
 

@@ -120,9 +120,11 @@ def weekly_retrain_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     for first in range(0, weeks, WEEKS_AT_ONCE):
         n = min(WEEKS_AT_ONCE, weeks - first)
         near = data.withColumns({"_from": F.col("_from") - first, "_to": F.col("_to") - first})
-        machine = factorization.first_fit(near, embed.FIELDS, learned=f"_from < {n} and _to >= 0", rated="_from <= 0 and _to >= 0", models=n)
-        machine, _, _ = factorization.fit(near.where(f"_from < {n} and _to >= 0"), machine, learn=("_from", "_to"))
         own = near.where(F.col("_week").between(first, first + n - 1)).withColumn("_model", F.col("_week") - first)
+        windows = {str(m): f"{m} between _from and _to" for m in range(n)}
+        known = checkpointed(factorization.tallied(near.where(f"_from < {n} and _to >= 0"), [f"code_{f}" for f in embed.FIELDS], windows))
+        machine = factorization.first_fit(known, embed.FIELDS, rated=factorization.tally(0), models=n)
+        machine, _, _ = factorization.fit(known, machine, learn=[factorization.tally(m) for m in windows])
         keep = ["impression_id", "week_start", "split", *(f"code_{f}" for f in embed.FIELDS)]
         parts.append(factorization.scored(own, machine, keep, "_weekly", "_model"))
     if not parts:

@@ -294,10 +294,16 @@ def isotonic_calibration(spark: SparkSession, table_dir: str) -> DataFrame:
 FM_FIELDS = embed.FIELDS
 
 
+def coded_firsts(spark: SparkSession, table_dir: str, *others: str) -> DataFrame:
+    """First deliveries with FM field codes and the columns ``others``; stored, as their first or
+    last day must be known before they are learned from."""
+    rows = embed.field_codes(firsts(spark, table_dir))
+    return checkpointed(rows.select("event_ts", "clicked", *others, *(f"code_{f}" for f in FM_FIELDS)))
+
+
 def fm_frames(spark: SparkSession, table_dir: str) -> DataFrame:
     """First deliveries with FM field codes and their temporal split."""
-    f = embed.field_codes(firsts(spark, table_dir))
-    return split.temporal_labels(f, "event_ts", VAL_DAYS, TEST_DAYS)
+    return split.temporal_labels(coded_firsts(spark, table_dir), "event_ts", VAL_DAYS, TEST_DAYS)
 
 
 def _fm_val_loss(spark, data: DataFrame, factor_size: int, step_size: float, reg_param: float, max_iter: int, version: str):
@@ -308,6 +314,12 @@ def _fm_val_loss(spark, data: DataFrame, factor_size: int, step_size: float, reg
     return params, float(loss)
 
 
+def _fm_tallies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What the click model learns from ('train') and is checked on ('val')."""
+    rows = factorization.ready_rows(fm_frames(spark, table_dir).where("split <> 'test'"), FM_FIELDS, "clicked")
+    return checkpointed(factorization.tallied(rows, [f"code_{f}" for f in FM_FIELDS], {s: f"split = '{s}'" for s in ("train", "val")}))
+
+
 #: How strongly the parameters of an id are held at zero; chosen on 'val'.
 FM_PRECISIONS = (3.0, 10.0, 30.0)
 
@@ -315,11 +327,10 @@ FM_PRECISIONS = (3.0, 10.0, 30.0)
 def fm_training(spark: SparkSession, table_dir: str, version: str = "fm_trained") -> DataFrame:
     """Train an FM click model on 'train' (the precision chosen on 'val') and write its
     parameters as a versioned table in the stored layout."""
-    rows = factorization.ready_rows(fm_frames(spark, table_dir).where("split <> 'test'"), FM_FIELDS, "clicked")
-    data = rows.select("split", "_label", "_weight", *(f"code_{f}" for f in FM_FIELDS), (F.col("split") == "val").alias("_val"))
-    data = checkpointed(data)
-    machine = factorization.first_fit(data, FM_FIELDS, learned="split = 'train'", models=len(FM_PRECISIONS), precision=FM_PRECISIONS)
-    machine, _, losses = factorization.fit(data, machine, check="_val")
+    data, train = _fm_tallies(spark, table_dir), factorization.tally("train")
+    options = {"models": len(FM_PRECISIONS), "precision": FM_PRECISIONS}
+    machine = factorization.first_fit(data, FM_FIELDS, learned="_weight_train > 0", rated=train, **options)
+    machine, _, losses = factorization.fit(data, machine, learn=[train] * len(FM_PRECISIONS), check=factorization.tally("val"))
     path = os.path.join(run_dir(spark, "fm_parameters"), f"model_version={version}")
     machine.table(spark, int(losses.argmin())).drop("precision").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("field", "id", "w", "v", F.lit(version).alias("model_version"))
