@@ -14,7 +14,7 @@ from vitrine.functions.exprs import clip, utc_day
 from vitrine.functions.text import strip_blanks
 from vitrine.operators import embed, factorization, split
 from vitrine.plans.base import firsts, table
-from vitrine.plans.learning import fm_training
+from vitrine.plans.learning import coded_firsts, fm_training
 from vitrine.plans.splits import TEST_DAYS, VAL_DAYS
 from vitrine.plans.weighting import impression_weights
 from vitrine.session import checkpointed, run_dir
@@ -101,7 +101,7 @@ WEEKS_AT_ONCE = 16
 def weekly_retrain_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Click probability of every impression from the eighth day on, by a model of the 90 days
     before its week and by the one that was trained once."""
-    labelled = split.temporal_labels(embed.field_codes(firsts(spark, table_dir)), "event_ts", VAL_DAYS, TEST_DAYS)
+    labelled = split.temporal_labels(coded_firsts(spark, table_dir, "impression_id"), "event_ts", VAL_DAYS, TEST_DAYS)
     rows = factorization.ready_rows(_since_first_day(labelled), embed.FIELDS, "clicked")
     # Week n starts on day 7 (n + 1) and learns from the 90 days before that.
     rows = rows.withColumns(
