@@ -53,6 +53,16 @@ def test_rows_alike_are_learned_as_one(spark):
     assert np.isclose(both[3][0], factorization.pass_sums(odd, machine)[2][0] / odd.count())
 
 
+def test_settings_learn_in_the_same_passes(spark):
+    data = invented_rows(spark)
+    machine = factorization.first_fit(data, FIELDS, ["age"], models=3).unfitted((4, 8, 8))
+    train = ("_label", "_weight")
+    learned = factorization.descend(data, machine, train, (0.05, 0.05, 0.01), (0.0, 0.0, 0.01), passes=10)
+    before, after = (factorization.pass_sums(data, m)[2] for m in (machine, learned))
+    assert (after < before).all() and after[1] < after[2]
+    assert not learned.value[0, :, 5:].any() and learned.value[1, 1:, 5:].all()
+
+
 def test_stored_parameters_score_as_the_machine_does(spark):
     data = invented_rows(spark).withColumn("row", F.monotonically_increasing_id())
     machine, _, _ = factorization.fit(data, factorization.first_fit(data, FIELDS, ["age"]), passes=4)

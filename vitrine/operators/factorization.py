@@ -75,6 +75,15 @@ class Machine:
         """The machine as the start of later updates."""
         return replace(self, start=self.value, precision=self.precision + curvature)
 
+    def unfitted(self, sizes: Sequence[int], seed: int = 7) -> Machine:
+        """Models that know nothing but the ids: zero weights, and for each model so many random
+        factors of about 0.01, the others zero and thus never learned."""
+        value = np.zeros(self.value.shape)
+        draws = np.random.default_rng(seed).normal(0, 0.01, value.shape[1:])
+        for own, size in zip(value, sizes, strict=True):
+            own[1:, 1 : 1 + size] = draws[1:, 1 : 1 + size]
+        return replace(self, value=value)
+
     def with_ids(self, ids: dict[str, np.ndarray]) -> Machine:
         """The machine with rows for new ids, which begin at zero."""
         every = {f: np.union1d(known, ids.get(f, known)).astype(np.int64) for f, known in self.ids.items()}
@@ -302,6 +311,19 @@ def pass_sums(
     return total[:, :-1, :width], total[:, :-1, width:], total[:, -1, 0], total[:, -1, 2] / np.maximum(1e-12, total[:, -1, 3])
 
 
+def descend(data: DataFrame, machine: Machine, learn: tuple[str, str], steps: Sequence[float], decay: Sequence[float], passes: int = 40) -> Machine:
+    """The machine after ``passes`` steps of Adam down the mean log loss, each model with its own
+    step size and its own decay of the parameters."""
+    rows = data.agg(F.sum(learn[1])).first()[0] or 1.0
+    pace, shrink = np.array(steps)[:, None, None], np.array(decay)[:, None, None]
+    value, mean, square = machine.value, np.zeros(machine.value.shape), np.zeros(machine.value.shape)
+    for n in range(1, passes + 1):
+        slope = pass_sums(data, replace(machine, value=value), [learn] * len(value), curved=False)[0] / rows
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        value = value - pace * (mean / (1 - 0.9**n) / (np.sqrt(square / (1 - 0.999**n)) + 1e-8) + shrink * value)
+    return replace(machine, value=value)
+
+
 def fit(data: DataFrame, machine: Machine, passes: int = 14, learn: Sequence[tuple[str, str]] | None = None, check: tuple[str, str] | None = None) -> tuple[Machine, np.ndarray, np.ndarray]:
     """The machine after up to ``passes`` passes over ``data`` (see ``ready_rows``), its curvature,
     and the mean log loss of each model on the rows to check.

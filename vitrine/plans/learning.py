@@ -306,14 +306,6 @@ def fm_frames(spark: SparkSession, table_dir: str) -> DataFrame:
     return split.temporal_labels(coded_firsts(spark, table_dir), "event_ts", VAL_DAYS, TEST_DAYS)
 
 
-def _fm_val_loss(spark, data: DataFrame, factor_size: int, step_size: float, reg_param: float, max_iter: int, version: str):
-    model = models.fm_pipeline_fit(data.where(F.col("split") == "train"), FM_FIELDS, "clicked", factor_size, step_size, reg_param, max_iter, SEED)
-    params = models.fm_parameter_rows(spark, model, FM_FIELDS, version)
-    val = embed.score(data.where(F.col("split") == "val"), params, FM_FIELDS, factor_size)
-    loss = val.agg(F.avg(log_loss_term(F.col("score"), F.col("clicked")))).collect()[0][0]
-    return params, float(loss)
-
-
 def _fm_tallies(spark: SparkSession, table_dir: str) -> DataFrame:
     """What the click model learns from ('train') and is checked on ('val')."""
     rows = factorization.ready_rows(fm_frames(spark, table_dir).where("split <> 'test'"), FM_FIELDS, "clicked")
@@ -339,16 +331,18 @@ def fm_training(spark: SparkSession, table_dir: str, version: str = "fm_trained"
 FM_GRID = [(f, s, r) for f in (4, 8) for s in (0.01, 0.05) for r in (0.0, 0.01)]
 
 
-def hyperparameter_search(spark: SparkSession, table_dir: str, parallelism: int = 4) -> DataFrame:
-    """Every grid setting trained on 'train' and scored by log loss on 'val'."""
-    data = checkpointed(fm_frames(spark, table_dir))
-
-    def run(setting):
-        f, s, r = setting
-        return _fm_val_loss(spark, data, f, s, r, 40, "search")[1]
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        losses = list(pool.map(run, FM_GRID))
+def hyperparameter_search(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every grid setting trained on 'train' and scored by log loss on 'val'; all settings
+    learn in the same passes over the log."""
+    data, train = _fm_tallies(spark, table_dir), factorization.tally("train")
+    sizes, steps, decay = zip(*FM_GRID, strict=True)
+    machine = factorization.first_fit(data, FM_FIELDS, learned="_weight_train > 0", rated=train, models=len(FM_GRID))
+    machine = factorization.descend(data, machine.unfitted(sizes), train, steps, decay)
+    val, losses = data.where("_weight_val > 0"), []
+    for i in range(len(FM_GRID)):
+        scored = embed.score(val, machine.table(spark, i), FM_FIELDS)
+        loss = log_loss_term(F.col("score"), F.col("_label_val")) * F.col("_weight_val")
+        losses.append(scored.agg(F.sum(loss) / F.sum("_weight_val")).first()[0])
     best = min(range(len(FM_GRID)), key=lambda i: (losses[i], i))
     rows = [(f, s, r, losses[i], i == best) for i, (f, s, r) in enumerate(FM_GRID)]
     return spark.createDataFrame(rows, "factor_size int, step_size double, reg_param double, val_log_loss double, best boolean")
