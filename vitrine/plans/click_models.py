@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.exprs import clip, utc_day
 from vitrine.functions.text import strip_blanks
 from vitrine.operators import embed, factorization, split
-from vitrine.plans.base import firsts, table
+from vitrine.plans.base import table
 from vitrine.plans.learning import coded_firsts, fm_training
 from vitrine.plans.splits import TEST_DAYS, VAL_DAYS
 from vitrine.plans.weighting import impression_weights
@@ -52,7 +52,7 @@ def fm_daily_update(spark: SparkSession, table_dir: str, state_dir: str | None =
     Each day's table is stored as ``state_dir/day=...``; a run with the ``state_dir`` of an
     earlier one continues after its last day."""
     work = state_dir or run_dir(spark, "fm_daily_update")
-    rows = _since_first_day(embed.field_codes(firsts(spark, table_dir)))
+    rows = _since_first_day(coded_firsts(spark, table_dir, "banner_id", "customer_segment", "customer_age"))
     ages = rows.where(F.col("_offset") < FIRST_DAYS).agg(F.avg("customer_age").alias("mean"), F.stddev_pop("customer_age").alias("spread")).first()
     x = (F.col("customer_age") - F.lit(ages["mean"])) / F.lit(ages["spread"] or 1.0)
     rows = _weighted_by_day(rows.withColumn("x_customer_age", F.coalesce(x, F.lit(0.0))))
@@ -62,7 +62,8 @@ def fm_daily_update(spark: SparkSession, table_dir: str, state_dir: str | None =
     ready = factorization.ready_rows(rows, DAILY_FIELDS, "clicked", "weight")
     inputs = [*(f"code_{f}" for f in DAILY_FIELDS), "x_customer_age", "_label", "_weight"]
     path = os.path.join(run_dir(spark, "fm_daily_rows"), "rows")
-    ready.select(*inputs, batch).hint("rebalance", "batch").write.partitionBy("batch").parquet(path)
+    # In this order each task of a later pass meets few banners, so it sums few parameters.
+    ready.select(*inputs, batch).repartitionByRange("batch", *inputs).write.partitionBy("batch").parquet(path)
     data = spark.read.parquet(path)
 
     start = rows.agg(F.min("_first_day")).first()[0]
