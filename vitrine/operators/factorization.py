@@ -313,14 +313,14 @@ def pass_sums(
 
 def descend(data: DataFrame, machine: Machine, learn: tuple[str, str], steps: Sequence[float], decay: Sequence[float], passes: int = 40) -> Machine:
     """The machine after ``passes`` steps of Adam down the mean log loss, each model with its own
-    step size and its own decay of the parameters."""
+    step size and its own decay of the parameters, the share that they lose in each step."""
     rows = data.agg(F.sum(learn[1])).first()[0] or 1.0
     pace, shrink = np.array(steps)[:, None, None], np.array(decay)[:, None, None]
     value, mean, square = machine.value, np.zeros(machine.value.shape), np.zeros(machine.value.shape)
     for n in range(1, passes + 1):
         slope = pass_sums(data, replace(machine, value=value), [learn] * len(value), curved=False)[0] / rows
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        value = value - pace * (mean / (1 - 0.9**n) / (np.sqrt(square / (1 - 0.999**n)) + 1e-8) + shrink * value)
+        value = value - pace * mean / (1 - 0.9**n) / (np.sqrt(square / (1 - 0.999**n)) + 1e-8) - shrink * value
     return replace(machine, value=value)
 
 
