@@ -15,68 +15,113 @@ from vitrine.sources.inputs import FIRST_DELIVERIES_SQL, with_ctes
 
 PROFILE_AS_OF = ("age", "income", "is_prime_member", "customer_type", "region")
 HISTORY_DAYS = 7
+#: Parts of a busy key: the hours of the history's period. Times one period apart are in the same part.
+PARTS = HISTORY_DAYS * 24
+MICROS_PER_HOUR = MICROS_PER_DAY // 24
+#: With more rows than this a key is busy, and shared out among tasks.
+BUSY_ROWS = 100_000
 
 
-def profile_as_of(rows: DataFrame, profiles: DataFrame, time: str) -> DataFrame:
-    """``rows`` with the profile columns that held at ``time``; null without a profile or with a
-    deleted one. Versions are turned into intervals first, so each row finds at most one
-    and Spark can split the rows of a busy customer."""
+def busy_values(log: DataFrame, key: str, most_rows: int = BUSY_ROWS) -> DataFrame:
+    """The values of ``key`` with more than ``most_rows`` rows, few by that limit, with ``_busy``."""
+    return F.broadcast(log.groupBy(key).count().where(F.col("count") > most_rows).select(key, F.lit(True).alias("_busy")))
+
+
+def profile_as_of(rows: DataFrame, profiles: DataFrame, time: str, busy: DataFrame) -> DataFrame:
+    """``rows``, dealt by customer and ``_part``, with the profile columns that held at ``time``; null
+    without a profile or with a deleted one. Versions are turned into intervals first, so each
+    row finds at most one; those of a ``busy`` customer go to all parts."""
     versions = profiles.dropDuplicates(["customer_id", "updated_at"])
     until = F.lead("updated_at").over(Window.partitionBy("customer_id").orderBy("updated_at"))
-    spans = versions.withColumn("_until", until).where("not coalesce(is_deleted, false)").select(
-        F.col("customer_id").alias("_customer"), F.col("updated_at").alias("_since"), "_until", *PROFILE_AS_OF
+    parts = F.when(F.col("_busy"), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    spans = versions.withColumn("_until", until).where("not coalesce(is_deleted, false)").join(busy, "customer_id", "left").select(
+        F.col("customer_id").alias("_customer"), F.explode(parts).alias("_in"), F.col("updated_at").alias("_since"), "_until", *PROFILE_AS_OF
     )
+    same = (F.col("customer_id") == F.col("_customer")) & (F.col("_part") == F.col("_in"))
     held = (F.col(time) >= F.col("_since")) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
-    return rows.join(spans, (F.col("customer_id") == F.col("_customer")) & held, "left").drop("_customer", "_since", "_until")
-
-
-def recent_history(rows: DataFrame, keys: dict[str, str], days: int = HISTORY_DAYS) -> DataFrame:
-    """``impression_id`` and, for each name in ``keys`` with its column, ``{name}_shown`` and
-    ``{name}_clicks``: the other rows with the same value that arrived in the ``days`` before
-    the row was shown, and their clicks.
-
-    Arrivals and questions ("how many before this time?") are put in order within an hour and
-    a key; hourly totals supply what came before. So a busy key is spread over its hours."""
-    start, end = F.unix_micros("event_ts") - days * MICROS_PER_DAY, F.unix_micros("event_ts")
-    arrived = F.unix_micros("ingest_ts")
-
-    def entry(name: str, column: str, time: Column, sign: int) -> Column:
-        """A question with the sign of its answer, or an arrival (sign 0)."""
-        return F.struct(
-            F.lit(name).alias("name"), F.col(column).alias("key"), time.alias("time"), F.lit(sign).alias("sign"),
-            F.lit(int(sign == 0)).alias("shown"), (F.col("clicked") if sign == 0 else F.lit(0)).alias("clicks"),
-        )
-
-    entries = F.explode(F.array(*[entry(n, c, t, s) for n, c in keys.items() for t, s in ((arrived, 0), (end, 1), (start, -1))]))
-    each = rows.select("impression_id", entries.alias("_e")).select("impression_id", "_e.*")
-    each = each.withColumn("hour", F.floor(F.col("time") / (MICROS_PER_DAY // 24)))
-    earlier = Window.partitionBy("name", "key", "hour").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
-    within = each.withColumns({f"_{c}": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("shown", "clicks")}).where("sign <> 0")
-    hourly = each.groupBy("name", "key", "hour").agg(F.sum("shown").alias("shown"), F.sum("clicks").alias("clicks"))
-    before = Window.partitionBy("name", "key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    totals = hourly.select("name", "key", "hour", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in ("shown", "clicks")])
-    answers = within.drop("shown", "clicks").join(totals, ["name", "key", "hour"])
-    found = answers.groupBy("impression_id").agg(
-        *[
-            F.sum(F.when(F.col("name") == n, F.col("sign") * (F.col(f"_{c}") + F.col(f"_before_{c}")))).alias(f"{n}_{c}")
-            for n in keys for c in ("shown", "clicks")
-        ]
-    )
+    return rows.join(spans, same & held, "left").drop("_customer", "_in", "_since", "_until")
+
+
+def _hour(time: Column) -> Column:
+    """The number of an hour, from microseconds."""
+    return F.floor(time / MICROS_PER_HOUR)
+
+
+def whole_hours(log: DataFrame, key: str, busy: DataFrame) -> DataFrame:
+    """For each ``busy`` key and ``_part``, the map ``_whole``: from an hour to what arrived in the whole
+    hours of the period before it. One row for each part lets rows dealt by part stay in place."""
+
+    def counted(time: str, shown: int) -> Column:
+        return F.struct(_hour(F.unix_micros(time)).alias("_hour"), F.lit(shown).alias("_shown"), (shown * F.col("clicked")).alias("_clicks"))
+
+    hours = log.join(busy, key).select(key, F.inline(F.array(counted("ingest_ts", 1), counted("event_ts", 0)))).where("_hour is not null")
+    hourly = hours.groupBy(key, "_hour").agg(F.sum("_shown").alias("_shown"), F.sum("_clicks").alias("_clicks"))
+    before = Window.partitionBy(key).orderBy("_hour").rangeBetween(1 - PARTS, -1)
+    sums = hourly.select(key, "_hour", F.struct(*[F.sum(c).over(before).alias(c) for c in ("_shown", "_clicks")]).alias("_sums"))
+    part = F.pmod("_hour", F.lit(PARTS)).cast("int").alias("_part")
+    return sums.groupBy(key, part).agg(F.map_from_entries(F.collect_list(F.struct("_hour", "_sums"))).alias("_whole"))
+
+
+def recent_history(rows: DataFrame, log: DataFrame, key: str, name: str, busy: DataFrame) -> DataFrame:
+    """``rows`` with ``{name}_shown`` and ``{name}_clicks``: the other rows with the same ``key`` that
+    arrived in the ``HISTORY_DAYS`` before the row was shown, and their clicks. ``log`` has the
+    same impressions, stored.
+
+    Each row is dealt once, whole, by its key. There it enters the history when it arrives and
+    leaves it a period later, so a running sum over time is the answer. A ``busy`` key is dealt by
+    key and ``_part``: the running sum then covers the two hours at the ends of the period, and
+    ``whole_hours`` those between."""
+    shown, arrived = F.unix_micros("event_ts"), F.unix_micros("ingest_ts")
+    others = [c for c in rows.columns if c != key]
+
+    def part(time: Column) -> Column:
+        return F.when(F.col("_busy") | F.col(key).isNull(), F.pmod(_hour(time), F.lit(PARTS)).cast("int")).otherwise(0)
+
+    def piece(time: Column, asks: bool, arrives: bool) -> Column:
+        return F.struct(part(time).alias("_part"), F.lit(asks).alias("_asks"), F.lit(arrives).alias("_arrives"))
+
+    def entry(time: Column, change: int) -> Column:
+        """A row that asks for its history (change 0), enters that of others (1) or leaves it (-1)."""
+        row = F.lit(None).cast(rows.select(*others).schema) if change else F.struct(*others)
+        return F.struct(time.alias("_time"), F.lit(change).alias("_shown"), (change * F.col("clicked")).alias("_clicks"), row.alias("_row"))
+
+    apart = F.array(piece(shown, True, False), piece(arrived, False, True))
+    pieces = F.when(part(shown) == part(arrived), F.array(piece(shown, True, True))).otherwise(apart)
+    dealt = rows.join(busy, key, "left").select(*rows.columns, F.inline(pieces)).repartition(key, "_part")
+    asks = F.when(F.col("_asks"), F.array(entry(shown, 0))).otherwise(F.array())
+    moves = F.array(entry(arrived, 1), entry(arrived + HISTORY_DAYS * MICROS_PER_DAY, -1))
+    entries = F.concat(asks, F.when(F.col("_arrives"), moves).otherwise(F.array()))
+    earlier = Window.partitionBy(key, "_part").orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
+    sums = {f"_sum{c}": F.sum(c).over(earlier) for c in ("_shown", "_clicks")}
+    answers = dealt.select(key, "_part", F.inline(entries)).where("_time is not null").withColumns(sums).where("_row is not null")
+    found = answers.select(key, "_part", "_row.*", *sums).join(whole_hours(log, key, busy), [key, "_part"], "left")
+
     # A row can have arrived before it was shown, by the clocks; it is no part of its own history.
-    own = rows.select("impression_id", ((arrived >= start) & (arrived < end)).cast("int").alias("_own"), "clicked")
-    less = {f"{n}_{c}": F.col(f"{n}_{c}") - F.col("_own") * (F.col("clicked") if c == "clicks" else 1) for n in keys for c in ("shown", "clicks")}
-    return found.join(own, "impression_id").withColumns(less).drop("_own", "clicked")
+    own = ((arrived >= shown - HISTORY_DAYS * MICROS_PER_DAY) & (arrived < shown)).cast("int")
+
+    def answer(c: str, less: Column) -> Column:
+        total = F.coalesce(f"_sum{c}", F.lit(0)) + F.coalesce(F.col("_whole")[_hour(shown)][c], F.lit(0)) - less
+        return F.when(F.col(key).isNotNull(), total).cast("bigint").alias(name + c)
+
+    return found.select(*rows.columns, "_part", answer("_shown", own), answer("_clicks", own * F.col("clicked")))
+
+
+def as_of_shown(log: DataFrame, profiles: DataFrame, most_rows: int = BUSY_ROWS) -> DataFrame:
+    """Stored impressions, one row each, with what was known of customer and banner when they were shown."""
+    banners, customers = busy_values(log, "banner_id", most_rows), busy_values(log, "customer_id", most_rows)
+    rows = recent_history(log, log, "banner_id", "banner", banners).drop("_part")
+    rows = profile_as_of(recent_history(rows, log, "customer_id", "customer", customers), profiles, "event_ts", customers)
+    columns = ["customer_shown", "customer_clicks", "banner_shown", "banner_clicks"]
+    return rows.select("impression_id", "event_ts", "customer_id", "banner_id", *PROFILE_AS_OF, *columns, "clicked")
 
 
 def training_set_as_of(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each impression with the customer profile and the recent history of customer and banner
     that were known when it was shown; stored by event date."""
-    shown = firsts(spark, table_dir).select("impression_id", "event_ts", "ingest_ts", "customer_id", "banner_id", "clicked")
-    rows = profile_as_of(shown, table(spark, table_dir, "customer_profiles"), "event_ts")
-    both = rows.join(recent_history(shown, {"customer": "customer_id", "banner": "banner_id"}), "impression_id")
-    columns = ["customer_shown", "customer_clicks", "banner_shown", "banner_clicks"]
-    found = both.select("impression_id", "event_ts", "customer_id", "banner_id", *PROFILE_AS_OF, *[F.col(c).cast("bigint").alias(c) for c in columns], "clicked")
-    path = os.path.join(run_dir(spark, "training_set"), "rows")
+    work = run_dir(spark, "training_set")
+    shown, path = os.path.join(work, "shown"), os.path.join(work, "rows")
+    firsts(spark, table_dir).select("impression_id", "event_ts", "ingest_ts", "customer_id", "banner_id", "clicked").write.parquet(shown)
+    found = as_of_shown(spark.read.parquet(shown), table(spark, table_dir, "customer_profiles"))
     found.withColumn("event_date", utc_day("event_ts")).hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
     return spark.read.parquet(path).drop("event_date")
 
